@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -60,5 +61,28 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the shared folder for one run of a job."""
-    return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+    """A fresh folder under the checkpoint folder for one run of a job."""
+    return os.path.join(ensure_checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers.
+
+    Operators that run pandas code on executors (moments, stateful
+    streaming) need it. On a cluster the package is normally deployed with
+    ``--py-files``; this zips the installed copy and adds it to the context
+    once per application.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out = tempfile.mkdtemp(prefix="sensorcast-pkg-")
+    archive = shutil.make_archive(
+        os.path.join(out, "sensorcast"), "zip", root_dir=os.path.dirname(pkg_dir), base_dir="sensorcast"
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
