@@ -57,7 +57,7 @@ def latest_readings(readings: DataFrame, n: int = 1, spec: SensorSpec = DEFAULT_
     return top.select("sensor", F.col("rank").cast("int"), spec.time_col, spec.target, "offset")
 
 
-def current_readings(readings: DataFrame, spec: SensorSpec = DEFAULT_SPEC) -> DataFrame:
+def current_readings(readings: DataFrame, spec: SensorSpec = DEFAULT_SPEC, keep_timestamp: bool = False) -> DataFrame:
     """One reading per (sensor, whole tick): the latest arrival wins.
 
     Latest is the highest (broker time, offset, topic, partition); a ``max``
@@ -69,8 +69,9 @@ def current_readings(readings: DataFrame, spec: SensorSpec = DEFAULT_SPEC) -> Da
         "_tick", tick_of(F.col(spec.time_col), spec.resolution)
     )
     best = F.max(F.struct("timestamp", "offset", "topic", "partition", *cols)).alias("_best")
+    extra = ["_best.timestamp"] if keep_timestamp else []
     return keyed.groupBy("sensor", "_tick").agg(best).select(
-        "sensor", *[F.col(f"_best.{c}").alias(c) for c in cols], "_best.topic", "_best.partition", "_best.offset"
+        "sensor", *[F.col(f"_best.{c}").alias(c) for c in cols], "_best.topic", "_best.partition", "_best.offset", *extra
     )
 
 
