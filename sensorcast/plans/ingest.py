@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorcast.operators import catalog, decode, feed
+from sensorcast.operators import catalog, decode, feed, stats
 from sensorcast.sources.tables import read_table
 
 
@@ -48,6 +48,16 @@ def metric_line_rejects(spark: SparkSession, root: str) -> DataFrame:
     return decode.metric_line_rejects(read_table(spark, root, "metric_lines"))
 
 
+def slice_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per sensor and 5 s slice of broker arrival time: count, means and variances."""
+    return stats.slice_stats(readings_from_feed(spark, root))
+
+
+def with_slice_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Each decoded live reading with its sensor's statistics over its arrival slice."""
+    return stats.with_slice_stats(readings_from_feed(spark, root))
+
+
 def feed_offsets(spark: SparkSession, root: str) -> DataFrame:
     """Per topic partition: offsets, counts and broker time range of the feed."""
     return feed.feed_offsets(read_table(spark, root, "sensor_feed"))
