@@ -21,7 +21,17 @@ _EDGE_WS = r"^[ \t\r]+|[ \t\r]+$"
 
 def strip_ws(c: Column) -> Column:
     """Remove surrounding spaces, tabs and carriage returns."""
-    return F.regexp_replace(c, _EDGE_WS, "")
+    return F.btrim(c, F.lit(" \t\r"))
+
+
+def numeric_fields_pattern(n: int) -> str:
+    """A line whose first ``n`` comma-separated fields are numbers, each
+    optionally padded with spaces, tabs or CRs; anything may follow a
+    further comma. One anchored pattern checks a whole line in one pass."""
+    ws = "[ \\t\\r]*"
+    num = "(?:[+-]?[0-9]+(?:\\.[0-9]*)?(?:[eE][+-]?[0-9]+)?|NaN|Infinity|-Infinity)"
+    field = ws + num + ws
+    return "(?s)^(?:" + field + ",){" + str(n - 1) + "}" + field + "(?:,.*)?$"
 
 
 def is_number(c: Column) -> Column:
@@ -61,6 +71,8 @@ def value_text(v: Column) -> Column:
     the shortest round-tripping scientific form.
     """
     java = v.cast("string")
+    # Fewer than 17 characters cannot hold 16 significant digits plus a point.
+    short = F.length(java) < 17
     sig = F.length(
         F.regexp_replace(
             F.regexp_replace(F.regexp_extract(java, r"^-?([0-9.]+)", 1), r"\.", ""),
@@ -90,4 +102,9 @@ def value_text(v: Column) -> Column:
     sign = F.when(v < 0, F.lit("-")).otherwise(F.lit(""))
     reprinted = F.concat(sign, F.when((a >= 1e-3) & (a < 1e7), plain).otherwise(sci_text))
     special = F.isnan(v) | (a == float("inf"))
-    return F.when(v.isNull(), F.lit(None).cast("string")).when(special | (sig < 16), java).otherwise(reprinted)
+    return (
+        F.when(v.isNull(), F.lit(None).cast("string"))
+        .when(short, java)
+        .when(special | (sig < 16), java)
+        .otherwise(reprinted)
+    )

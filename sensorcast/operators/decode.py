@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorcast.functions.text import INTEGER_PATTERN, NUMBER_PATTERN, strip_ws
+from sensorcast.functions.text import INTEGER_PATTERN, NUMBER_PATTERN, numeric_fields_pattern, strip_ws
 from sensorcast.spec import READING_COLUMNS
 
 N_READING_FIELDS = len(READING_COLUMNS)
@@ -23,33 +23,45 @@ def normalise_sensor(key: Column) -> Column:
     return F.lower(F.regexp_replace(key, _WS_EDGES, ""))
 
 
+def decodes(columns: tuple[str, ...] = READING_COLUMNS) -> Column:
+    """True when a record's value decodes: one anchored pattern over the whole value."""
+    return F.col("value").rlike(numeric_fields_pattern(len(columns)))
+
+
 def _with_feed_status(records: DataFrame, columns: tuple[str, ...] = READING_COLUMNS) -> DataFrame:
-    """Add ``_fields`` (trimmed texts), ``reason`` and ``bad_field`` to broker records."""
+    """Add ``reason`` (NULL when the value decodes) and ``bad_field`` to broker records.
+
+    The per-field checks that find ``bad_field`` run only for records the
+    whole-value pattern rejected.
+    """
     n = len(columns)
+    ok = decodes(columns)
     parts = F.split(F.col("value"), ",", -1)
-    staged = records.withColumn("_parts", parts)
-    fields = [strip_ws(F.get(F.col("_parts"), i)) for i in range(n)]
-    staged = staged.select("*", *[f.alias(f"_f{i}") for i, f in enumerate(fields)])
     first_bad = F.coalesce(
-        *[F.when(~F.col(f"_f{i}").rlike(NUMBER_PATTERN), F.lit(i + 1)) for i in range(n)]
+        *[F.when(~strip_ws(F.get(parts, i)).rlike(NUMBER_PATTERN), F.lit(i + 1)) for i in range(n)]
     )
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
-        .when(F.size("_parts") < n, F.lit("too_few_fields"))
-        .when(first_bad.isNotNull(), F.lit("not_a_number"))
+        .when(ok, F.lit(None).cast("string"))
+        .when(F.size(parts) < n, F.lit("too_few_fields"))
+        .otherwise(F.lit("not_a_number"))
     )
-    bad_field = F.when(F.col("value").isNotNull() & (F.size("_parts") >= n), first_bad)
-    return staged.withColumn("reason", reason).withColumn("bad_field", bad_field.cast("int"))
+    staged = records.withColumn("reason", reason)
+    bad_field = F.when(F.col("reason") == "not_a_number", first_bad)
+    return staged.withColumn("bad_field", bad_field.cast("int"))
 
 
-def _readings_from_status(staged: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+def _readings(decodable: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Typed readings from records already known to decode."""
+    parts = F.split(F.col("value"), ",", len(columns) + 1)
+    staged = decodable.withColumn("_parts", parts)
     return staged.select(
         "topic",
         "partition",
         "offset",
         "timestamp",
         normalise_sensor(F.col("key")).alias("sensor"),
-        *[F.col(f"_f{i}").cast("double").alias(c) for i, c in enumerate(columns)],
+        *[strip_ws(F.get(F.col("_parts"), i)).cast("double").alias(c) for i, c in enumerate(columns)],
     )
 
 
@@ -64,8 +76,8 @@ def decode_feed(records: DataFrame, on_error: str = "drop", columns: tuple[str,
     job fail on the first one, naming its topic, partition and offset.
     Works on batch and streaming frames alike.
     """
-    staged = _with_feed_status(records, columns)
     if on_error == "fail":
+        staged = _with_feed_status(records, columns)
         message = F.concat(
             F.lit("undecodable broker record: topic="),
             F.coalesce(F.col("topic"), F.lit("NULL")),
@@ -76,12 +88,12 @@ def decode_feed(records: DataFrame, on_error: str = "drop", columns: tuple[str,
             F.lit(" reason="),
             F.col("reason"),
         )
-        staged = staged.filter(F.when(F.col("reason").isNull(), F.lit(True)).otherwise(F.raise_error(message)))
+        good = staged.filter(F.when(F.col("reason").isNull(), F.lit(True)).otherwise(F.raise_error(message)))
     elif on_error == "drop":
-        staged = staged.filter(F.col("reason").isNull())
+        good = records.filter(decodes(columns))
     else:
         raise ValueError(f"on_error must be 'drop' or 'fail', not {on_error!r}")
-    return _readings_from_status(staged, columns)
+    return _readings(good, columns)
 
 
 def feed_rejects(records: DataFrame, columns: tuple[str, ...] = READING_COLUMNS) -> DataFrame:
@@ -91,20 +103,14 @@ def feed_rejects(records: DataFrame, columns: tuple[str, ...] = READING_COLUMNS)
     ``bad_field`` is the 1-based index of the first non-numeric field.
     Decoded plus rejected records are exactly the input.
     """
-    staged = _with_feed_status(records, columns)
-    return staged.filter(F.col("reason").isNotNull()).select(
-        "topic", "partition", "offset", "timestamp", "key", "value", "reason", "bad_field"
-    )
+    rejected = records.filter(F.col("value").isNull() | ~decodes(columns))
+    staged = _with_feed_status(rejected, columns)
+    return staged.select("topic", "partition", "offset", "timestamp", "key", "value", "reason", "bad_field")
 
 
 def split_feed(records: DataFrame, columns: tuple[str, ...] = READING_COLUMNS) -> tuple[DataFrame, DataFrame]:
-    """Decoded readings and rejects from one staged plan (persist the input to scan once)."""
-    staged = _with_feed_status(records, columns)
-    good = _readings_from_status(staged.filter(F.col("reason").isNull()), columns)
-    bad = staged.filter(F.col("reason").isNotNull()).select(
-        "topic", "partition", "offset", "timestamp", "key", "value", "reason", "bad_field"
-    )
-    return good, bad
+    """Decoded readings and rejects of the same records (persist the input to scan once)."""
+    return decode_feed(records, "drop", columns), feed_rejects(records, columns)
 
 
 def decode_labelled(lines: DataFrame, n_features: int = 16) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorcast.functions.time import epoch_seconds, tick_of
-from sensorcast.operators.decode import _with_feed_status
+from sensorcast.operators.decode import decodes
 from sensorcast.operators.evaluation import top_n_per_key
 from sensorcast.spec import DEFAULT_SPEC, SensorSpec
 
@@ -16,8 +16,7 @@ def feed_offsets(records: DataFrame) -> DataFrame:
 
     Used to check that a landing run and its restarts covered every offset.
     """
-    staged = _with_feed_status(records)
-    return staged.groupBy("topic", "partition").agg(
+    return records.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.min("offset").alias("min_offset"),
         F.max("offset").alias("max_offset"),
@@ -25,7 +24,7 @@ def feed_offsets(records: DataFrame) -> DataFrame:
         F.sum(F.col("value").isNull().cast("long")).alias("n_null_value"),
         F.min("timestamp").alias("first_ts"),
         F.max("timestamp").alias("last_ts"),
-        F.sum(F.col("reason").isNull().cast("long")).alias("n_decoded"),
+        F.sum(F.coalesce(decodes(), F.lit(False)).cast("long")).alias("n_decoded"),
     )
 
 
