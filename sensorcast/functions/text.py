@@ -49,15 +49,30 @@ def to_long(c: Column) -> Column:
     return F.when(c.rlike(INTEGER_PATTERN), c.try_cast("bigint"))
 
 
+# Below this magnitude doubles are subnormal and carry fewer digits.
+_MIN_NORMAL = 2.2250738585072014e-308
+
+
 def _shortest_scientific(v: Column) -> Column:
-    """Shortest round-tripping ``d.ddde±x`` form, trying 15 then 16 digits."""
+    """Shortest round-tripping ``d.ddde±x`` form.
+
+    For normal doubles a 15-digit form that reads back is, once trailing
+    zeros go, the shortest; otherwise 16 digits, else 17. Subnormal doubles
+    hold fewer digits, so every length from 1 up is tried for them.
+    """
     s15 = F.format_string("%.14e", v)
     s16 = F.format_string("%.15e", v)
-    return (
+    normal = (
         F.when(s15.cast("double") == v, s15)
         .when(s16.cast("double") == v, s16)
         .otherwise(F.format_string("%.16e", v))
     )
+    tiny = None
+    for d in range(1, 18):
+        s = F.format_string(f"%.{d - 1}e", v)
+        tiny = F.when(s.cast("double") == v, s) if tiny is None else tiny.when(s.cast("double") == v, s)
+    tiny = tiny.otherwise(F.format_string("%.16e", v))
+    return F.when(F.abs(v) < F.lit(_MIN_NORMAL), tiny).otherwise(normal)
 
 
 def value_text(v: Column) -> Column:
@@ -71,8 +86,9 @@ def value_text(v: Column) -> Column:
     the shortest round-tripping scientific form.
     """
     java = v.cast("string")
-    # Fewer than 17 characters cannot hold 16 significant digits plus a point.
-    short = F.length(java) < 17
+    # Fewer than 17 characters cannot hold 16 significant digits plus a point;
+    # subnormal values are reprinted whatever their length.
+    short = (F.length(java) < 17) & (F.abs(v) >= F.lit(_MIN_NORMAL))
     sig = F.length(
         F.regexp_replace(
             F.regexp_replace(F.regexp_extract(java, r"^-?([0-9.]+)", 1), r"\.", ""),
@@ -82,7 +98,7 @@ def value_text(v: Column) -> Column:
     )
     sci = _shortest_scientific(v)
     lead = F.regexp_extract(sci, r"^-?([0-9])", 1)
-    frac = F.regexp_extract(sci, r"^-?[0-9]\.([0-9]*)e", 1)
+    frac = F.regexp_extract(sci, r"^-?[0-9]\.?([0-9]*)e", 1)
     digits = F.regexp_replace(F.concat(lead, frac), "0+$", "")
     digits = F.when(digits == "", F.lit("0")).otherwise(digits)
     exp = F.regexp_extract(sci, r"e([+-][0-9]+)$", 1).cast("int")
@@ -102,9 +118,10 @@ def value_text(v: Column) -> Column:
     sign = F.when(v < 0, F.lit("-")).otherwise(F.lit(""))
     reprinted = F.concat(sign, F.when((a >= 1e-3) & (a < 1e7), plain).otherwise(sci_text))
     special = F.isnan(v) | (a == float("inf"))
+    tiny = F.abs(v) < F.lit(_MIN_NORMAL)
     return (
         F.when(v.isNull(), F.lit(None).cast("string"))
-        .when(short, java)
-        .when(special | (sig < 16), java)
+        .when(short | (v == F.lit(0.0)), java)
+        .when(special | ((sig < 16) & ~tiny), java)
         .otherwise(reprinted)
     )

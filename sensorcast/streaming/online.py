@@ -44,14 +44,25 @@ def batch_moments(examples: DataFrame, n_features: int) -> DataFrame:
     return examples.groupBy("modified_at").agg(*aggs)
 
 
-def gradient_steps(w: np.ndarray, xx: np.ndarray, xy: np.ndarray, n: int) -> np.ndarray:
-    """Steps ``w <- w - (step/sqrt(i)) (X'Xw - X'y)/n``, stopping once the change is small."""
+def gradient_steps(
+    w: np.ndarray,
+    xx: np.ndarray,
+    xy: np.ndarray,
+    n: int,
+    step: float = STEP_SIZE,
+    n_steps: int = N_STEPS,
+    tol: float = TOLERANCE,
+) -> np.ndarray:
+    """Steps ``w <- w - (step/sqrt(i)) (X'Xw - X'y)/n``, stopping once the change is small.
+
+    The change is measured against the new weights' norm (at least 1).
+    """
     w = w.copy()
-    for i in range(1, N_STEPS + 1):
-        new = w - (STEP_SIZE / np.sqrt(i)) * (xx @ w - xy) / n
+    for i in range(1, n_steps + 1):
+        new = w - (step / np.sqrt(i)) * (xx @ w - xy) / n
         diff = float(np.linalg.norm(new - w))
         w = new
-        if diff < TOLERANCE * max(float(np.linalg.norm(w)), 1.0):
+        if diff < tol * max(float(np.linalg.norm(w)), 1.0):
             break
     return w
 
