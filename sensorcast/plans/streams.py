@@ -122,9 +122,10 @@ def event_time_bucket_stats(
     """Event-time bucket statistics over feed files arriving in folder ``arrivals``."""
     out, ckpt = _folders(spark, "event-time-stats", out_dir, checkpoint)
     records = sources.feed_files(spark, arrivals, 1, _arrival_schema(spark, arrivals))
-    stream = event_time.event_time_bucket_stats(decode.decode_feed(records), lateness_s)
-    event_time.run_to_table(stream, out, ckpt, trigger, block=True)
-    return spark.read.parquet(out)
+    event_time.run_event_time(
+        spark, decode.decode_feed(records), out, ckpt, event_time.closed_bucket_stats, lateness_s, trigger=trigger, block=True
+    )
+    return event_time.emitted(spark, out)
 
 
 def forecast_event_time(
@@ -140,9 +141,17 @@ def forecast_event_time(
     out, ckpt = _folders(spark, "event-time-forecast", out_dir, checkpoint)
     model = stored_model(spark, root, REGRESSION_V2)
     records = sources.feed_files(spark, arrivals, 1, _arrival_schema(spark, arrivals))
-    stream = event_time.event_time_forecasts(decode.decode_feed(records), model, lateness_s)
-    event_time.run_to_table(stream, out, ckpt, trigger, block=True)
-    return spark.read.parquet(out)
+    event_time.run_event_time(
+        spark,
+        decode.decode_feed(records),
+        out,
+        ckpt,
+        lambda closed: event_time.closed_bucket_forecasts(closed, model),
+        lateness_s,
+        trigger=trigger,
+        block=True,
+    )
+    return event_time.emitted(spark, out)
 
 
 def _arrival_schema(spark: SparkSession, folder: str):
