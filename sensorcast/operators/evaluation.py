@@ -103,3 +103,8 @@ def top_n_per_key(df: DataFrame, keys: list[str], order: list[Column], n: int, r
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(rank, F.row_number().over(w)).filter(F.col(rank) <= n)
+
+
+def preview(df: DataFrame, n: int = 1, order_by: list[Column] | None = None) -> DataFrame:
+    """The first ``n`` rows, in a repeatable order when ``order_by`` is given."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)

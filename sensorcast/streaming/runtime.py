@@ -64,3 +64,9 @@ def batch_path(root: str, name: str, batch_id: int) -> str:
 def write_batch(df: DataFrame, root: str, name: str, batch_id: int) -> None:
     """Write a micro-batch's rows to their own partition, replacing any earlier attempt."""
     df.write.mode("overwrite").parquet(batch_path(root, name, batch_id))
+
+
+def console_preview(stream: DataFrame, n: int = 1, trigger: str | None = "5 seconds") -> StreamingQuery:
+    """Print the first ``n`` rows of every micro-batch, for watching a stream by eye."""
+    writer = stream.writeStream.format("console").option("numRows", n).option("truncate", False)
+    return with_trigger(writer, trigger).start()
