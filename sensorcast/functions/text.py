@@ -53,6 +53,26 @@ def to_long(c: Column) -> Column:
 _MIN_NORMAL = 2.2250738585072014e-308
 
 
+def _bind(value: Column, body) -> Column:
+    """Evaluate ``body(x)`` with ``x`` bound once to ``value``.
+
+    Keeps an intermediate from being copied into every place it is used,
+    which would multiply the expression tree (and its cost) many times.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def _first_round_trip(v: Column, digits: list[int]) -> Column:
+    """The first ``%.{d-1}e`` form of v, for d in ``digits``, that reads back as v."""
+    if not digits:
+        return F.format_string("%.16e", v)
+    d = digits[0]
+    return _bind(
+        F.format_string(f"%.{d - 1}e", v),
+        lambda s: F.when(s.cast("double") == v, s).otherwise(_first_round_trip(v, digits[1:])),
+    )
+
+
 def _shortest_scientific(v: Column) -> Column:
     """Shortest round-tripping ``d.ddde±x`` form.
 
@@ -60,19 +80,44 @@ def _shortest_scientific(v: Column) -> Column:
     zeros go, the shortest; otherwise 16 digits, else 17. Subnormal doubles
     hold fewer digits, so every length from 1 up is tried for them.
     """
-    s15 = F.format_string("%.14e", v)
-    s16 = F.format_string("%.15e", v)
-    normal = (
-        F.when(s15.cast("double") == v, s15)
-        .when(s16.cast("double") == v, s16)
-        .otherwise(F.format_string("%.16e", v))
+    return F.when(F.abs(v) < F.lit(_MIN_NORMAL), _first_round_trip(v, list(range(1, 18)))).otherwise(
+        _first_round_trip(v, [15, 16])
     )
-    tiny = None
-    for d in range(1, 18):
-        s = F.format_string(f"%.{d - 1}e", v)
-        tiny = F.when(s.cast("double") == v, s) if tiny is None else tiny.when(s.cast("double") == v, s)
-    tiny = tiny.otherwise(F.format_string("%.16e", v))
-    return F.when(F.abs(v) < F.lit(_MIN_NORMAL), tiny).otherwise(normal)
+
+
+def _layout(sci: Column, v: Column) -> Column:
+    """Lay a ``d.ddde±x`` string out as Java prints doubles."""
+
+    def with_digits(parts: Column) -> Column:
+        digits, exp = parts["digits"], parts["exp"]
+        n = F.length(digits)
+        int_part = F.when(n <= exp + 1, F.concat(digits, F.repeat(F.lit("0"), exp + 1 - n))).otherwise(
+            F.substring(digits, F.lit(1), exp + 1)
+        )
+        frac_part = F.when(n <= exp + 1, F.lit("0")).otherwise(F.substring(digits, exp + 2, F.lit(1000)))
+        plain = F.when(exp >= 0, F.concat(int_part, F.lit("."), frac_part)).otherwise(
+            F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
+        )
+        mant_frac = F.when(n > 1, F.substring(digits, F.lit(2), F.lit(1000))).otherwise(F.lit("0"))
+        scientific = F.concat(F.substring(digits, 1, 1), F.lit("."), mant_frac, F.lit("E"), exp.cast("string"))
+        a = F.abs(v)
+        sign = F.when(v < 0, F.lit("-")).otherwise(F.lit(""))
+        return F.concat(sign, F.when((a >= 1e-3) & (a < 1e7), plain).otherwise(scientific))
+
+    def split(s: Column) -> Column:
+        raw = F.regexp_replace(F.regexp_extract(s, r"^-?([0-9])\.?([0-9]*)e", 0), r"[^0-9]", "")
+        digits = F.regexp_replace(raw, "0+$", "")
+        return F.struct(
+            F.when(digits == "", F.lit("0")).otherwise(digits).alias("digits"),
+            F.regexp_extract(s, r"e([+-][0-9]+)$", 1).cast("int").alias("exp"),
+        )
+
+    return _bind(split(sci), with_digits)
+
+
+def _significant_digits(java: Column) -> Column:
+    mantissa = F.regexp_extract(java, r"^-?([0-9.]+)", 1)
+    return F.length(F.regexp_replace(F.regexp_replace(mantissa, r"\.", ""), "^0+|0+$", ""))
 
 
 def value_text(v: Column) -> Column:
@@ -82,46 +127,20 @@ def value_text(v: Column) -> Column:
     when 0.001 <= |v| < 1e7, else ``d.dddE<n>`` (``1.0E9``, ``1.0E-4``);
     ``NaN``, ``Infinity`` and ``-Infinity`` as such. Spark's own cast
     gives this text except for rare values whose Java form carries 16 or
-    more significant digits without needing them; those are reprinted from
-    the shortest round-tripping scientific form.
+    more significant digits without needing them, and for subnormal
+    values; only those are reprinted from the shortest round-tripping
+    scientific form. The common path is a plain cast.
     """
     java = v.cast("string")
-    # Fewer than 17 characters cannot hold 16 significant digits plus a point;
-    # subnormal values are reprinted whatever their length.
-    short = (F.length(java) < 17) & (F.abs(v) >= F.lit(_MIN_NORMAL))
-    sig = F.length(
-        F.regexp_replace(
-            F.regexp_replace(F.regexp_extract(java, r"^-?([0-9.]+)", 1), r"\.", ""),
-            "^0+|0+$",
-            "",
-        )
-    )
-    sci = _shortest_scientific(v)
-    lead = F.regexp_extract(sci, r"^-?([0-9])", 1)
-    frac = F.regexp_extract(sci, r"^-?[0-9]\.?([0-9]*)e", 1)
-    digits = F.regexp_replace(F.concat(lead, frac), "0+$", "")
-    digits = F.when(digits == "", F.lit("0")).otherwise(digits)
-    exp = F.regexp_extract(sci, r"e([+-][0-9]+)$", 1).cast("int")
-    n = F.length(digits)
-    int_part = F.when(
-        n <= exp + 1, F.concat(digits, F.repeat(F.lit("0"), exp + 1 - n))
-    ).otherwise(F.substring(digits, F.lit(1), exp + 1))
-    frac_part = F.when(n <= exp + 1, F.lit("0")).otherwise(F.substring(digits, exp + 2, F.lit(1000)))
-    plain_pos = F.concat(int_part, F.lit("."), frac_part)
-    plain_neg = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
-    plain = F.when(exp >= 0, plain_pos).otherwise(plain_neg)
-    mant_frac = F.when(n > 1, F.substring(digits, F.lit(2), F.lit(1000))).otherwise(F.lit("0"))
-    sci_text = F.concat(
-        F.substring(digits, 1, 1), F.lit("."), mant_frac, F.lit("E"), exp.cast("string")
-    )
-    a = F.abs(v)
-    sign = F.when(v < 0, F.lit("-")).otherwise(F.lit(""))
-    reprinted = F.concat(sign, F.when((a >= 1e-3) & (a < 1e7), plain).otherwise(sci_text))
-    special = F.isnan(v) | (a == float("inf"))
-    tiny = F.abs(v) < F.lit(_MIN_NORMAL)
-    return (
-        F.when(v.isNull(), F.lit(None).cast("string"))
-        .when(short | (v == F.lit(0.0)), java)
-        .when(special | ((sig < 16) & ~tiny), java)
-        .otherwise(reprinted)
-    )
+    tiny = (F.abs(v) < F.lit(_MIN_NORMAL)) & (v != F.lit(0.0))
+    # Fewer than 17 characters cannot hold 16 significant digits plus a point.
+    suspect = (F.length(java) >= 17) | tiny
+
+    def settle(x: Column) -> Column:
+        jv, val = x["java"], x["v"]
+        is_tiny = (F.abs(val) < F.lit(_MIN_NORMAL)) & (val != F.lit(0.0))
+        keep = (_significant_digits(jv) < 16) & ~is_tiny
+        return F.when(keep, jv).otherwise(_layout(_shortest_scientific(val), val))
+
+    rare = _bind(F.struct(java.alias("java"), v.alias("v")), settle)
+    return F.when(suspect, rare).otherwise(java)

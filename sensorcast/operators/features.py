@@ -52,28 +52,22 @@ def feature_vectors(training: DataFrame, spec: SensorSpec = DEFAULT_SPEC) -> Dat
 def feature_scaling_stats(training: DataFrame, spec: SensorSpec = DEFAULT_SPEC) -> DataFrame:
     """Mean and sample standard deviation of each feature and the label.
 
-    Over usable rows, in one aggregation pass; one output row per column:
-    name, position (features 0..49, label last), n, mean, stddev.
+    Over usable rows; one output row per column: name, position (features
+    0..49, label last), n, mean, stddev. Each usable row is unpivoted into
+    (position, value) pairs and aggregated per position, a narrow
+    aggregation Spark compiles to one code-generated stage with partial
+    aggregation; a 102-aggregate single row exceeds the field limit for
+    generated code and runs interpreted.
     """
     names = [*spec.features, "label"]
     usable = usable_rows(training, spec)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for i, c in enumerate(names):
-        aggs += [F.avg(c).alias(f"m{i}"), F.stddev_samp(c).alias(f"s{i}")]
-    wide = usable.agg(*aggs)
-    rows = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(c).alias("name"),
-                    F.lit(i).alias("position"),
-                    F.col(f"m{i}").alias("mean"),
-                    F.col(f"s{i}").alias("stddev"),
-                )
-                for i, c in enumerate(names)
-            ]
-        )
-    ).alias("r")
-    return wide.select("n", rows).select(
-        "r.name", "r.position", F.col("n").cast("bigint").alias("n"), "r.mean", "r.stddev"
+    pairs = F.explode(
+        F.array(*[F.struct(F.lit(i).alias("position"), F.col(c).alias("value")) for i, c in enumerate(names)])
+    ).alias("p")
+    per_position = (
+        usable.select(pairs)
+        .groupBy(F.col("p.position").alias("position"))
+        .agg(F.count(F.lit(1)).alias("n"), F.avg("p.value").alias("mean"), F.stddev_samp("p.value").alias("stddev"))
     )
+    name_of = F.element_at(F.array(*[F.lit(c) for c in names]), F.col("position") + 1)
+    return per_position.select(name_of.alias("name"), "position", "n", "mean", "stddev")
