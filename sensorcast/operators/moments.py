@@ -120,15 +120,29 @@ def elastic_net_from_moments(
     lam = reg / sy
     l1, l2 = lam * l1_ratio, lam * (1.0 - l1_ratio)
     w = np.zeros(p)
-    for _ in range(max_iter):
+    q = np.zeros(p)  # g @ w, kept up to date as coordinates move
+    every = np.flatnonzero(live)
+
+    def sweep(coords) -> float:
         biggest = 0.0
-        for j in np.flatnonzero(live):
-            rho = r[j] - g[j] @ w + g[j, j] * w[j]
+        for j in coords:
+            rho = r[j] - q[j] + g[j, j] * w[j]
             new = np.sign(rho) * max(abs(rho) - l1, 0.0) / (g[j, j] + l2)
-            biggest = max(biggest, abs(new - w[j]))
-            w[j] = new
-        if biggest < tol:
+            delta = new - w[j]
+            if delta != 0.0:
+                q[:] += delta * g[:, j]
+                w[j] = new
+                biggest = max(biggest, abs(delta))
+        return biggest
+
+    for _ in range(max_iter):
+        # A full sweep, then sweeps over the non-zero weights until they settle.
+        if sweep(every) < tol:
             break
+        for _ in range(max_iter):
+            active = np.flatnonzero(w)
+            if active.size == 0 or sweep(active) < tol:
+                break
     coef = np.where(live, w * sy / scale, 0.0)
     intercept = float(mean[p] - coef @ mean[:p])
     return coef, intercept

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorcast.operators import decode, payloads, points, scoring, stats
 from sensorcast.plans.scoring import REGRESSION_V2, stored_model
 from sensorcast.sources.tables import read_spread, read_table
+from sensorcast.streaming.runtime import read_back
 from sensorcast.spec import DEFAULT_SPEC, SensorSpec
 
 
@@ -52,8 +53,9 @@ def backfill_points(spark: SparkSession, root: str, model_id: int = REGRESSION_V
 
 def write_backfill_points(spark: SparkSession, root: str, path: str) -> DataFrame:
     """Write the backfilled points partitioned by metric and return them as read back."""
-    backfill_points(spark, root).write.mode("errorifexists").partitionBy("metric").parquet(path)
-    return spark.read.parquet(path)
+    table = backfill_points(spark, root)
+    table.write.mode("errorifexists").partitionBy("metric").parquet(path)
+    return read_back(spark, path, table.schema)
 
 
 def _received_points(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorcast.operators import catalog, decode, feed, stats
 from sensorcast.sources.tables import read_spread, read_table
+from sensorcast.streaming.runtime import read_back
 
 
 def readings_from_feed(spark: SparkSession, root: str) -> DataFrame:
@@ -29,8 +30,9 @@ def feed_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_feed_rejects(spark: SparkSession, root: str, path: str) -> DataFrame:
     """Write the undecodable records to a quarantine table at ``path`` and return it."""
-    decode.feed_rejects(read_table(spark, root, "sensor_feed")).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    rejects = decode.feed_rejects(read_table(spark, root, "sensor_feed"))
+    rejects.write.mode("errorifexists").parquet(path)
+    return read_back(spark, path, rejects.schema)
 
 
 def decode_labelled_drops(spark: SparkSession, root: str) -> DataFrame:

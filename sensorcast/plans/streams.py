@@ -44,7 +44,7 @@ def land_feed(
     """Land the raw feed into a table partitioned by ingest date, exactly once."""
     out, ckpt = _folders(spark, "land-feed", out_dir, checkpoint)
     landing.land_feed(feed_stream(spark, root), out, ckpt, trigger, block=True)
-    return landing.landed(spark, out).select("topic", "partition", "offset", "timestamp", "key", "value", "ingest_date")
+    return landing.landed(spark, out)
 
 
 def forecast_stream(
@@ -125,7 +125,7 @@ def event_time_bucket_stats(
     event_time.run_event_time(
         spark, decode.decode_feed(records), out, ckpt, event_time.closed_bucket_stats, lateness_s, trigger=trigger, block=True
     )
-    return event_time.emitted(spark, out)
+    return event_time.emitted(spark, out, event_time.stats_schema())
 
 
 def forecast_event_time(
@@ -151,7 +151,7 @@ def forecast_event_time(
         trigger=trigger,
         block=True,
     )
-    return event_time.emitted(spark, out)
+    return event_time.emitted(spark, out, event_time.forecast_schema())
 
 
 def _arrival_schema(spark: SparkSession, folder: str):

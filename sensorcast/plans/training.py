@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from sensorcast.operators import decode, feed, features, moments, quantile
 from sensorcast.session import run_dir, ship_package
+from sensorcast.streaming.runtime import read_back
 from sensorcast.sources import models
 from sensorcast.sources.tables import read_table
 from sensorcast.spec import DEFAULT_SPEC, SensorSpec
@@ -129,10 +130,10 @@ def backtest_forecaster(spark: SparkSession, root: str, share: float = 0.8) -> D
 
 
 def _materialise(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Write a small result under the shared folder and read it back, cutting lineage."""
+    """Write a small result under the checkpoint folder and read it back, cutting lineage."""
     path = run_dir(spark, "result")
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return read_back(spark, path, df.schema)
 
 
 PER_SENSOR_SCHEMA = T.StructType(
@@ -178,7 +179,12 @@ def fit_per_key(usable: DataFrame, spec: SensorSpec = DEFAULT_SPEC, min_rows: in
             }
         )
 
-    return partials.groupBy(*spec.keys).applyInPandas(solve, PER_SENSOR_SCHEMA)
+    # The partials are small but each group's solve is real work: spread the
+    # groups over a fixed number of tasks (one per core) so the solves run in
+    # parallel; grouping then reuses this partitioning.
+    slots = usable.sparkSession.sparkContext.defaultParallelism
+    spread_out = partials.repartition(slots, *spec.keys)
+    return spread_out.groupBy(*spec.keys).applyInPandas(solve, PER_SENSOR_SCHEMA)
 
 
 def per_sensor_forecasters(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
@@ -193,8 +199,7 @@ def per_sensor_forecasters(spark: SparkSession, root: str, model_path: str | Non
     fitted = fit_per_key(usable, spec)
     path = model_path or run_dir(spark, "per-sensor-forecasters")
     fitted.write.mode("errorifexists").partitionBy("sensor").parquet(path)
-    saved = spark.read.parquet(path)
-    return saved.select(*[f.name for f in PER_SENSOR_SCHEMA.fields])
+    return read_back(spark, path, PER_SENSOR_SCHEMA)
 
 
 def retrain_from_feed(spark: SparkSession, root: str, model_base: str | None = None) -> DataFrame:

@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql import types as T
+
 from sensorcast.functions.time import utc_date
+from sensorcast.sources.tables import SCHEMAS
+from sensorcast.spec import READING_COLUMNS
 from sensorcast.operators import decode, feed
 from sensorcast.streaming import runtime
 from sensorcast.streaming.sources import FEED_COLUMNS
@@ -49,11 +53,25 @@ def merge_readings(records: DataFrame, table_dir: str, checkpoint: str, trigger:
     return runtime.wait(runtime.with_trigger(writer, trigger).start(), block)
 
 
+MERGED_SCHEMA = T.StructType(
+    [T.StructField("sensor", T.StringType())]
+    + [T.StructField(c, T.DoubleType()) for c in READING_COLUMNS]
+    + [
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("timestamp", T.TimestampType()),
+    ]
+)
+LANDED_SCHEMA = T.StructType(list(SCHEMAS["sensor_feed"].fields) + [T.StructField("ingest_date", T.DateType())])
+
+
 def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current readings: latest arrival per (sensor, time) over all merged batches."""
-    merged = spark.read.parquet(f"{table_dir.rstrip('/')}/batches").drop("batch_id")
+    merged = runtime.read_back(spark, f"{table_dir.rstrip('/')}/batches", MERGED_SCHEMA)
     return feed.current_readings(merged)
 
 
 def landed(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(out_dir)
+    """The landed feed with its ingest date."""
+    return runtime.read_back(spark, out_dir, LANDED_SCHEMA)

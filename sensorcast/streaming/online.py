@@ -142,9 +142,21 @@ def online_learning(
     return runtime.wait(runtime.with_trigger(writer, trigger).start(), block)
 
 
+SCORES_SCHEMA = T.StructType(
+    [
+        T.StructField("file", T.StringType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("label", T.DoubleType()),
+        T.StructField("prediction", T.DoubleType()),
+    ]
+)
+
+
 def stored_weights(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/weights").select("batch_modified_at", "n_examples", "weights")
+    """Weights after every nonempty batch."""
+    return runtime.read_back(spark, f"{out_dir.rstrip('/')}/weights", WEIGHTS_SCHEMA)
 
 
 def stored_scores(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/scores").select("file", "line_no", "label", "prediction")
+    """Every example with the prediction of the weights before its batch."""
+    return runtime.read_back(spark, f"{out_dir.rstrip('/')}/scores", SCORES_SCHEMA)

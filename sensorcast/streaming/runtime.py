@@ -56,6 +56,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def read_back(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a table a job wrote, with its schema; empty when nothing was written."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def batch_path(root: str, name: str, batch_id: int) -> str:
     """Folder of one micro-batch's output in a table partitioned by batch id."""
     return f"{root.rstrip('/')}/{name}/batch_id={batch_id}"

@@ -9,7 +9,7 @@ slices still gets per-slice statistics.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sensorcast.operators import decode, payloads, points, scoring, stats
 from sensorcast.streaming import delivery, runtime
@@ -68,9 +68,10 @@ def forecast_stream(
         try:
             runtime.write_batch(decode.feed_rejects(batch), out_dir, "rejects", batch_id)
             pts = batch_points(score_batch(batch, model, spec), sites, spec)
-            runtime.write_batch(pts.select("sensor", "metric", "timestamp", "value", "tags", "topic", "partition", "offset"), out_dir, "points", batch_id)
+            pts = pts.select("sensor", "metric", "timestamp", "value", "tags", "topic", "partition", "offset")
+            runtime.write_batch(pts, out_dir, "points", batch_id)
             if transport is not None and not runtime.exists(spark, runtime.batch_path(out_dir, "receipts", batch_id)):
-                stored = spark.read.parquet(runtime.batch_path(out_dir, "points", batch_id))
+                stored = runtime.read_back(spark, runtime.batch_path(out_dir, "points", batch_id), pts.schema)
                 bodies = payloads.request_payloads(stored, order=("timestamp", "metric", "value", "topic", "partition", "offset"))
                 routed = payloads.route_payloads(bodies, endpoints)
                 receipts = delivery.number_receipts(delivery.deliver(routed, transport), batch_id)
@@ -109,16 +110,33 @@ def _with_origin(origin_ms: int) -> SensorSpec:
     return replace(DEFAULT_SPEC, origin_ms=origin_ms)
 
 
+POINTS_SCHEMA = T.StructType(
+    [
+        T.StructField("sensor", T.StringType()),
+        T.StructField("metric", T.StringType()),
+        T.StructField("timestamp", T.LongType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("tags", T.MapType(T.StringType(), T.StringType())),
+    ]
+)
+CLASSIFIED_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("sensor", T.StringType()),
+        T.StructField("ts", T.DoubleType()),
+        T.StructField("probability", T.DoubleType()),
+        T.StructField("predicted_class", T.IntegerType()),
+    ]
+)
+
+
 def stored_points(spark: SparkSession, out_dir: str) -> DataFrame:
     """All published points, as (sensor, metric, timestamp, value, tags)."""
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/points").select("sensor", "metric", "timestamp", "value", "tags")
+    return runtime.read_back(spark, f"{out_dir.rstrip('/')}/points", POINTS_SCHEMA)
 
 
 def stored_classified(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/classified").drop("batch_id")
-
-
-def empty_points(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], "sensor string, metric string, timestamp bigint, value double, tags map<string,string>").select(
-        F.col("*")
-    )
+    """All classified readings."""
+    return runtime.read_back(spark, f"{out_dir.rstrip('/')}/classified", CLASSIFIED_SCHEMA)
