@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,10 +26,21 @@ def training_table(history: DataFrame, spec: SensorSpec = DEFAULT_SPEC) -> DataF
     )
 
 
+def balanced(items: list[Column], op) -> Column:
+    """Combine columns pairwise into a tree of depth log2(n), not a chain of depth n.
+
+    Keeps expression trees shallow when many columns are combined.
+    """
+    items = list(items)
+    while len(items) > 1:
+        items = [op(items[i], items[i + 1]) if i + 1 < len(items) else items[i] for i in range(0, len(items), 2)]
+    return items[0]
+
+
 def is_usable(columns: list[str] | tuple[str, ...]) -> Column:
     """True when every named column is neither NULL nor NaN."""
     checks = [F.col(c).isNotNull() & ~F.isnan(F.col(c)) for c in columns]
-    return reduce(lambda a, b: a & b, checks)
+    return balanced(checks, lambda a, b: a & b)
 
 
 def usable_rows(training: DataFrame, spec: SensorSpec = DEFAULT_SPEC, label: str = "label") -> DataFrame:
