@@ -45,6 +45,13 @@ def decode_metric_lines(spark: SparkSession, root: str) -> DataFrame:
     return decode.decode_metric_lines(read_spread(spark, root, "metric_lines"))
 
 
+def quarantine_metric_lines(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Write every malformed metric line, raw text and reason, to a reject table at ``path``."""
+    rejects = decode.metric_line_rejects(read_spread(spark, root, "metric_lines"))
+    rejects.write.mode("errorifexists").parquet(path)
+    return read_back(spark, path, rejects.schema)
+
+
 def metric_line_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Malformed metric lines with the reason each fails."""
     return decode.metric_line_rejects(read_spread(spark, root, "metric_lines"))

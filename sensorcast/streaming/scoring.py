@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from sensorcast.operators import decode, payloads, points, scoring, stats
+from sensorcast.sources.tables import spread
 from sensorcast.streaming import delivery, runtime
 from sensorcast.spec import DEFAULT_SPEC, SensorSpec
 
@@ -64,7 +65,7 @@ def forecast_stream(
     spec = DEFAULT_SPEC if origin == DEFAULT_SPEC.origin_ms else _with_origin(origin)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = spread(batch).persist()
         try:
             runtime.write_batch(decode.feed_rejects(batch), out_dir, "rejects", batch_id)
             pts = batch_points(score_batch(batch, model, spec), sites, spec)
@@ -98,7 +99,7 @@ def classify_stream(
     """
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        runtime.write_batch(classify_batch(batch, model), out_dir, "classified", batch_id)
+        runtime.write_batch(classify_batch(spread(batch), model), out_dir, "classified", batch_id)
 
     writer = records.writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint)
     return runtime.wait(runtime.with_trigger(writer, trigger).start(), block)
