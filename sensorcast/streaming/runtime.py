@@ -60,7 +60,7 @@ def read_back(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a table a job wrote, with its schema; empty when nothing was written."""
     if not exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def batch_path(root: str, name: str, batch_id: int) -> str:
