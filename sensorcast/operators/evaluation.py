@@ -58,12 +58,19 @@ def compare_models(scored: DataFrame, spec: SensorSpec = DEFAULT_SPEC) -> DataFr
     return out.withColumn("better", better.cast("int"))
 
 
-def classifier_metrics(classified: DataFrame, spec: SensorSpec = DEFAULT_SPEC) -> DataFrame:
+# Probability blocks the ordered negative counts are split into.
+AUC_BLOCKS = 4096
+
+
+def classifier_metrics(classified: DataFrame, spec: SensorSpec = DEFAULT_SPEC, blocks: int = AUC_BLOCKS) -> DataFrame:
     """Per sensor: n, positives, accuracy and ROC AUC (ties count one half).
 
-    AUC is the Mann-Whitney statistic. Rows first collapse to counts per
-    (sensor, probability), so the ordered running count of negatives runs
-    over distinct scores only.
+    AUC is the Mann-Whitney statistic: for each distinct score, positives
+    times (negatives scored lower + half the negatives scored equal). Rows
+    first collapse to counts per (sensor, score); the running count of
+    negatives below each score is then taken in two levels, inside
+    (sensor, score block) and across a sensor's block totals, so no sensor's
+    scores meet in one task.
     """
     keys = list(spec.keys)
     rows = classified.filter(F.col("probability").isNotNull())
@@ -72,9 +79,13 @@ def classifier_metrics(classified: DataFrame, spec: SensorSpec = DEFAULT_SPEC) -
         F.sum(pos).alias("_pos"),
         F.sum(1 - pos).alias("_neg"),
         F.sum((F.col("predicted_class") == F.col("labelC")).cast("long")).alias("_hit"),
-    )
-    w = Window.partitionBy(*keys).orderBy("probability").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = per_score.withColumn("_neg_below", F.coalesce(F.sum("_neg").over(w), F.lit(0)))
+    ).withColumn("_block", F.floor(F.col("probability") * F.lit(blocks)).cast("long"))
+    inner = Window.partitionBy(*keys, "_block").orderBy("probability").rowsBetween(Window.unboundedPreceding, -1)
+    local = per_score.withColumn("_neg_local", F.coalesce(F.sum("_neg").over(inner), F.lit(0)))
+    totals = per_score.groupBy(*keys, "_block").agg(F.sum("_neg").alias("_block_neg"))
+    across = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_offset", F.coalesce(F.sum("_block_neg").over(across), F.lit(0))).drop("_block_neg")
+    ranked = local.join(offsets, [*keys, "_block"]).withColumn("_neg_below", F.col("_offset") + F.col("_neg_local"))
     out = ranked.groupBy(*keys).agg(
         F.sum(F.col("_pos") + F.col("_neg")).alias("n"),
         F.sum("_pos").alias("n_positive"),

@@ -131,15 +131,16 @@ def test_gaps_and_episodes_match_brute_force(spark, block_s):
     assert eps == brute_episodes(rows)
 
 
-def test_auc_matches_pair_counting(spark):
+@pytest.mark.parametrize("blocks", [3, 4096])
+def test_auc_matches_pair_counting(spark, blocks):
     rng = random.Random(5)
-    rows = [("s", rng.choice([0.1, 0.2, 0.5, 0.9]), rng.randint(0, 1)) for _ in range(200)]
+    rows = [("s", rng.choice([0.0, 0.1, 0.2, 0.5, 0.9, 1.0, rng.random()]), rng.randint(0, 1)) for _ in range(300)]
     df = spark.createDataFrame(rows, "sensor string, probability double, labelC int").selectExpr(
         "*", "CAST(probability > 0.5 AS INT) AS predicted_class"
     )
-    got = evaluation.classifier_metrics(df).first()
+    got = evaluation.classifier_metrics(df, blocks=blocks).first()
     pos = [p for _, p, y in rows if y == 1]
     neg = [p for _, p, y in rows if y == 0]
     wins = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a in pos for b in neg)
     assert got.auc == pytest.approx(wins / (len(pos) * len(neg)), rel=1e-12)
-    assert got.n == 200 and got.n_positive == len(pos)
+    assert got.n == 300 and got.n_positive == len(pos)
