@@ -70,6 +70,19 @@ def batch_stats(df: DataFrame, spec: SensorSpec = DEFAULT_SPEC) -> DataFrame:
     return df.groupBy(*spec.keys).agg(F.count(F.lit(1)).alias("n_rows"), *stat_aggregates(spec))
 
 
+def with_batch_stats(df: DataFrame, spec: SensorSpec = DEFAULT_SPEC) -> DataFrame:
+    """Each row plus the statistics of its whole batch (per series key when there are keys).
+
+    With keys this is the keyed window of :func:`attach_group_stats`. Without
+    keys the statistics are one row, so they are broadcast to every row by a
+    cross join; an empty batch gives no rows.
+    """
+    if spec.keys:
+        return attach_group_stats(df, list(spec.keys), spec)
+    one_row = df.agg(*stat_aggregates(spec))
+    return df.crossJoin(F.broadcast(one_row))
+
+
 def with_slice(readings: DataFrame, width_s: int = 5) -> DataFrame:
     """Add the arrival slice ``floor(epoch seconds of broker time / width)``."""
     return readings.withColumn("slice", slice_of(F.col("timestamp"), width_s))

@@ -114,3 +114,9 @@ def spread(df: DataFrame) -> DataFrame:
 def read_spread(spark: SparkSession, root: str, name: str) -> DataFrame:
     """:func:`read_table`, spread over the cluster's cores when the table is small."""
     return spread(read_table(spark, root, name))
+
+
+def as_view(df: DataFrame, name: str) -> DataFrame:
+    """Expose a table or micro-batch to SQL under ``name`` (a session-scoped view)."""
+    df.createOrReplaceTempView(name)
+    return df

@@ -85,3 +85,32 @@ def test_sensor_tags(spark):
     assert got["s1"] == ({"FLOOR": "2", "VENDOR": "a", "SENSOR": "s1", "REGION": "north", "K": "v=w"}, 5)
     assert got["s2"] == ({"SENSOR": "s2"}, 1)
     assert got["s3"] == ({"SENSOR": "s3"}, 1)
+
+
+def test_lines_read_back_as_the_same_points(spark, sf0001):
+    from sensorcast.operators import decode
+    from sensorcast.plans import export
+
+    lines = export.observation_lines(spark, sf0001)
+    framed = lines.select(F.monotonically_increasing_id().alias("line_id"), F.lit("x").alias("source"), F.lit(None).cast("timestamp").alias("received_at"), "line")
+    back = decode.decode_metric_lines(framed)
+    assert back.count() == lines.count()
+    assert decode.metric_line_rejects(framed).count() == 0
+    pts = export._observations(spark, sf0001)
+    orig = pts.select("metric", "timestamp", "value", F.col("sensor").alias("s"))
+    got = back.select("metric", "timestamp", "value", F.col("tags").getItem("SENSOR").alias("s"))
+    assert orig.exceptAll(got).count() == 0 and got.exceptAll(orig).count() == 0
+
+
+def test_batch_statistics_without_keys(spark):
+    from dataclasses import replace
+
+    from sensorcast.operators import stats
+
+    spec = replace(DEFAULT_SPEC, keys=())
+    cols = ["ts", "ethylene", *CHANNELS]
+    rows = [tuple([float(t), float(x)] + [1.0] * 16) for t, x in [(0, 1), (1, 2), (2, 3)]]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in cols))
+    out = stats.with_batch_stats(df, spec).collect()
+    assert [(r.aethylene, r.vethylene) for r in out] == [(2.0, 1.0)] * 3
+    assert stats.with_batch_stats(df.limit(0), spec).count() == 0

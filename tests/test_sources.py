@@ -24,3 +24,24 @@ def test_read_lines(spark, sf0001, scratch):
     back = read_lines(spark, path)
     assert sorted(r.line for r in back.collect()) == sorted(r.value for r in feed.collect())
     assert back.filter(F.col("file").isNull()).count() == 0
+
+
+def test_line_stream_picks_up_files_once(spark, scratch):
+    from sensorcast.streaming import sources
+
+    folder = os.path.join(scratch, "drops")
+    os.makedirs(folder)
+    for i in range(2):
+        with open(os.path.join(folder, f"f{i}.txt"), "w", encoding="utf-8") as fh:
+            fh.write("a,1\nb,2\n")
+    got = []
+    stream = sources.line_files(spark, folder)
+    q = (
+        stream.writeStream.foreachBatch(lambda df, _: got.extend(r.asDict() for r in df.collect()))
+        .option("checkpointLocation", os.path.join(scratch, "ckpt"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    assert len(got) == 4 and {os.path.basename(r["file"]) for r in got} == {"f0.txt", "f1.txt"}
+    assert all(r["modified_at"] is not None for r in got)
