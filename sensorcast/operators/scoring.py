@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorcast.operators.features import is_usable
-from sensorcast.spec import DEFAULT_SPEC, SensorSpec
 
 
 @dataclass(frozen=True)
@@ -87,12 +86,3 @@ def with_dot(df: DataFrame, x: str, y: Column | str, output: str = "dot") -> Dat
     n = F.least(F.size(xc), F.size(yc))
     pairs = F.zip_with(F.slice(xc, 1, n), F.slice(yc, 1, n), lambda a, b: a * b)
     return df.withColumn(output, F.aggregate(pairs, F.lit(0.0), lambda acc, v: acc + v))
-
-
-def weights_array(coefficients: DataFrame, model_id: int) -> list[float]:
-    """A stored model's weights as a list ordered by position (size-checked)."""
-    return list(load_weights(coefficients, model_id).weights)
-
-
-def default_features(spec: SensorSpec = DEFAULT_SPEC) -> tuple[str, ...]:
-    return spec.features

@@ -12,9 +12,9 @@ from sensorcast.spec import DEFAULT_SPEC, SensorSpec
 
 
 def _observations(spark: SparkSession, root: str, spec: SensorSpec = DEFAULT_SPEC) -> DataFrame:
-    hist = read_spread(spark, root, "sensor_history")
-    pts = points.observation_points(hist, spec)
-    return points.with_region(pts, read_table(spark, root, "sensor_sites"))
+    # The region joins onto readings, before they fan out into 17 points each.
+    hist = points.with_region(read_spread(spark, root, "sensor_history"), read_table(spark, root, "sensor_sites"))
+    return points.observation_points(hist, spec, keep=["region"])
 
 
 def observation_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -46,8 +46,10 @@ def backfill_points(spark: SparkSession, root: str, model_id: int = REGRESSION_V
     model = stored_model(spark, root, model_id, spec)
     hist = read_table(spark, root, "sensor_history")
     scored = scoring.score(stats.with_bucket_stats(hist, spec), model)
-    pts = points.forecast_points(scored.select(*spec.keys, *spec.reading_columns, "prediction"), spec)
-    tagged = points.tag_points(points.with_region(pts, read_table(spark, root, "sensor_sites")))
+    regions = points.with_region(
+        scored.select(*spec.keys, *spec.reading_columns, "prediction"), read_table(spark, root, "sensor_sites")
+    )
+    tagged = points.tag_points(points.forecast_points(regions, spec, keep=["region"]))
     return tagged.select("sensor", "metric", "timestamp", "value", "tags")
 
 

@@ -33,10 +33,8 @@ def classify_batch(records: DataFrame, model: scoring.LinearWeights, spec: Senso
 def batch_points(scored: DataFrame, sites: DataFrame, spec: SensorSpec = DEFAULT_SPEC) -> DataFrame:
     """Observation and forecast points of scored readings, tagged by sensor and region."""
     keep = ["topic", "partition", "offset"]
-    pts = points.forecast_points(
-        scored.select(*keep, *spec.keys, *spec.reading_columns, "prediction"), spec, keep=keep
-    )
-    return points.tag_points(points.with_region(pts, sites))
+    regions = points.with_region(scored.select(*keep, *spec.keys, *spec.reading_columns, "prediction"), sites)
+    return points.tag_points(points.forecast_points(regions, spec, keep=[*keep, "region"]))
 
 
 def forecast_stream(
