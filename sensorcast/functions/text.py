@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 NUMBER_PATTERN = r"^([+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?|NaN|Infinity|-Infinity)$"
 # A whole number, as an epoch timestamp is written.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-# Leading and trailing spaces, tabs and carriage returns.
-_EDGE_WS = r"^[ \t\r]+|[ \t\r]+$"
 
 
 def strip_ws(c: Column) -> Column:
@@ -44,11 +42,6 @@ def to_double(c: Column) -> Column:
     return F.when(is_number(c), c.try_cast("double"))
 
 
-def to_long(c: Column) -> Column:
-    """A whole-number text as a bigint, NULL when malformed or out of range."""
-    return F.when(c.rlike(INTEGER_PATTERN), c.try_cast("bigint"))
-
-
 # Below this magnitude doubles are subnormal and carry fewer digits.
 _MIN_NORMAL = 2.2250738585072014e-308
 

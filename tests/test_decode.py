@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import Row
 
 from sensorcast.operators import decode
-from sensorcast.spec import READING_COLUMNS
 
 FEED_SCHEMA = "topic string, partition int, offset bigint, timestamp timestamp, key string, value string"
 
