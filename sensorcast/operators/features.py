@@ -37,10 +37,23 @@ def balanced(items: list[Column], op) -> Column:
     return items[0]
 
 
+def quoted(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def usable_sql(columns: list[str] | tuple[str, ...]) -> str:
+    """SQL text that is true when every named column is neither NULL nor NaN."""
+    return " AND ".join(f"({quoted(c)} IS NOT NULL AND NOT isnan({quoted(c)}))" for c in columns)
+
+
 def is_usable(columns: list[str] | tuple[str, ...]) -> Column:
-    """True when every named column is neither NULL nor NaN."""
-    checks = [F.col(c).isNotNull() & ~F.isnan(F.col(c)) for c in columns]
-    return balanced(checks, lambda a, b: a & b)
+    """True when every named column is neither NULL nor NaN.
+
+    Built as one SQL expression: one call into the JVM instead of a few
+    hundred when there are 50 columns.
+    """
+    return F.expr(usable_sql(columns))
 
 
 def usable_rows(training: DataFrame, spec: SensorSpec = DEFAULT_SPEC, label: str = "label") -> DataFrame:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorcast.operators.features import is_usable
+from sensorcast.operators.features import quoted, usable_sql
 
 
 @dataclass(frozen=True)
@@ -53,12 +53,21 @@ def load_weights(coefficients: DataFrame, model_id: int, features: tuple[str, ..
     return LinearWeights(names, tuple(float(r["weight"]) for r in rows), float(rows[0]["intercept"] or 0.0))
 
 
+def double_sql(value: float) -> str:
+    """An exact double literal: the shortest text that reads back as ``value``."""
+    return f"CAST('{value!r}' AS DOUBLE)"
+
+
 def linear_margin(model: LinearWeights) -> Column:
-    """``intercept + sum(weight * feature)``; NULL when any feature is NULL or NaN."""
-    total = F.lit(model.intercept)
+    """``intercept + sum(weight * feature)``, summed in feature order; NULL when any feature is NULL or NaN.
+
+    Built as one SQL expression (one call into the JVM) with exact double
+    literals; Spark folds the casts into constants.
+    """
+    total = double_sql(model.intercept)
     for name, w in zip(model.features, model.weights):
-        total = total + F.lit(w) * F.col(name)
-    return F.when(is_usable(model.features), total)
+        total = f"({total} + {double_sql(w)} * {quoted(name)})"
+    return F.expr(f"CASE WHEN {usable_sql(model.features)} THEN {total} END")
 
 
 def score(df: DataFrame, model: LinearWeights, output: str = "prediction") -> DataFrame:
