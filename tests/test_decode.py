@@ -18,6 +18,7 @@ def feed(spark, values):
 
 
 def test_two_column_lines(spark):
+    # Made-up broker values, malformed on purpose.
     cols = ("ts", "ethylene")
     df = feed(spark, ["1,2", "1,2,extra", "1e3, 1.5", "1", "1,", "1,x", "ts,x", None, "NaN,-Infinity", "inf,1", " 1\t,2\r"])
     got = [(r.ts, r.ethylene) for r in decode.decode_feed(df, columns=cols).orderBy("offset").collect()]
@@ -61,6 +62,7 @@ def test_rejects_and_decoded_partition_the_feed(spark, sf001):
 
 
 def test_labelled_lines(spark):
+    # Made-up landing-folder lines: a header, a good line, an empty and a short one.
     rows = [
         Row(file="f", line_no=1, modified_at=None, line="ignored,label," + ",".join(f"f{i}" for i in range(16))),
         Row(file="f", line_no=2, modified_at=None, line="x,1.5," + ",".join(str(i) for i in range(16)) + "\r"),
@@ -73,6 +75,7 @@ def test_labelled_lines(spark):
     assert got[0].features == [float(i) for i in range(16)]
 
 
+# Made-up metric lines, several malformed on purpose.
 METRIC_LINES = [
     (1, "m 1 2 A=1 B=x=y A=2"),
     (2, "  ethylene 1700000005250 2.5 SENSOR=sensor1 REGION=region1 "),

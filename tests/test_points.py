@@ -77,6 +77,7 @@ def test_shards_split_by_sensor_and_minute(spark):
 
 
 def test_sensor_tags(spark):
+    # Made-up site register rows, including junk tags.
     sites = spark.createDataFrame(
         [("s1", " North ", ["FLOOR=1", "VENDOR=a", "FLOOR=2", "junk", "SENSOR=x", "K=v=w"]), ("s2", None, []), ("s3", "  ", None)],
         "sensor string, region string, extra_tags array<string>",

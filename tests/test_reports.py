@@ -35,6 +35,7 @@ def test_horizon_labels(spark, rows, expected):
 
 
 def test_receipt_outcomes_and_report(spark):
+    # Made-up delivery receipts and server replies.
     rows = [
         (1, 7, "s/1", 0, 1, "a", 50, 200, '{"failed":2,"success":48}'),
         (1, 7, "s/1", 0, 1, "a", 50, 200, '{"failed":2,"success":48}'),
@@ -55,6 +56,7 @@ def test_receipt_outcomes_and_report(spark):
 
 
 def test_pending_retries_picks_the_latest_attempt(spark):
+    # Made-up delivery attempts.
     import datetime as dt
 
     t = dt.datetime(2026, 3, 2)

@@ -13,7 +13,7 @@ from sensorcast.sources.tables import read_table
 
 
 def java_layout(v: float) -> str:
-    """Shortest round-tripping decimal laid out as Java prints doubles (reference)."""
+    """Shortest round-tripping decimal laid out as Java prints doubles, from Python's repr."""
     if math.isnan(v):
         return "NaN"
     if math.isinf(v):
