@@ -13,10 +13,9 @@ def series_key(metric, tags):
     return F.concat_ws(" ", metric, F.array_join(kv, " "))
 
 
-def distinct_line_points(lines: DataFrame, decoded: DataFrame) -> DataFrame:
-    """Decoded points keeping one line id per distinct line text."""
-    first_ids = lines.groupBy("line").agg(F.min("line_id").alias("line_id")).select("line_id")
-    return decoded.join(first_ids, "line_id", "left_semi")
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """One row per distinct line text (which id survives does not matter to the reports)."""
+    return lines.dropDuplicates(["line"])
 
 
 def metric_series_catalog(points: DataFrame) -> DataFrame:

@@ -97,8 +97,8 @@ def sensor_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _distinct_points(spark: SparkSession, root: str) -> DataFrame:
-    lines = read_table(spark, root, "metric_lines")
-    return catalog.distinct_line_points(lines, decode.decode_metric_lines(lines))
+    """Points of the received lines, lines with identical text counted once."""
+    return decode.decode_metric_lines(catalog.distinct_lines(read_table(spark, root, "metric_lines")))
 
 
 def metric_series_catalog(spark: SparkSession, root: str) -> DataFrame:
