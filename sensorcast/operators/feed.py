@@ -28,6 +28,27 @@ def feed_offsets(records: DataFrame) -> DataFrame:
     )
 
 
+def feed_duplicates(records: DataFrame) -> DataFrame:
+    """Values a topic partition holds more than once, under different offsets.
+
+    One row per (topic, partition, value) seen at least twice: the first and
+    last offset holding it and the number of records. Grouping aggregates
+    partially before the shuffle, so a value repeated many times costs one
+    row per task.
+    """
+    return (
+        records.filter(F.col("value").isNotNull())
+        .groupBy("topic", "partition", "value")
+        .agg(
+            F.min("offset").alias("first_offset"),
+            F.max("offset").alias("last_offset"),
+            F.count(F.lit(1)).alias("n_records"),
+        )
+        .filter(F.col("n_records") >= 2)
+        .select("topic", "partition", "first_offset", "last_offset", "n_records")
+    )
+
+
 def feed_lateness(readings: DataFrame, lateness_s: float = 10.0, spec: SensorSpec = DEFAULT_SPEC) -> DataFrame:
     """Arrival delay of each decoded reading: broker time minus event time, in seconds."""
     event_s = F.lit(spec.origin_ms / 1000.0) + F.col(spec.time_col)

@@ -72,6 +72,11 @@ def feed_offsets(spark: SparkSession, root: str) -> DataFrame:
     return feed.feed_offsets(read_table(spark, root, "sensor_feed"))
 
 
+def feed_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Record values repeated under new offsets within a topic partition."""
+    return feed.feed_duplicates(read_table(spark, root, "sensor_feed"))
+
+
 def feed_lateness(spark: SparkSession, root: str, lateness_s: float = 10.0) -> DataFrame:
     """How late each decoded reading arrived relative to its event time."""
     return feed.feed_lateness(readings_from_feed(spark, root), lateness_s)
