@@ -141,8 +141,11 @@ def _with_metric_status(lines: DataFrame) -> DataFrame:
     tokens = F.col("_tokens")
     ts_text = F.get(tokens, 1)
     value_text = F.get(tokens, 2)
-    tag_tokens = F.slice(tokens, 4, F.greatest(F.size(tokens) - 3, F.lit(0)))
-    bad_tag = F.exists(tag_tokens, lambda t: ~t.rlike(r"^[^=]+=[^=]+"))
+    # Everything after the third token; each tag in it is " K=V..." with a
+    # non-empty key and value before any second '='. One anchored pattern
+    # checks them all without leaving generated code.
+    tail = F.regexp_extract(F.col("_trimmed"), r"^[^ ]* [^ ]* [^ ]*((?s:.*))$", 1)
+    bad_tag = ~tail.rlike(r"^(?: [^= ]+=[^= ]+[^ ]*)*$")
     ts_value = F.when(ts_text.rlike(INTEGER_PATTERN), ts_text.try_cast("bigint"))
     reason = (
         F.when(F.col("_trimmed") == "", F.lit("empty"))
