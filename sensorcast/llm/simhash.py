@@ -31,6 +31,7 @@ from sensorcast.session import ship_package
 SHINGLE = 4
 MAX_BITS = 4  # the keys above hold for up to 4 differing bits
 SEGMENTS = ((0, 22), (22, 21), (43, 21))  # first bit, bits
+PIECE_BYTES = 1 << 20  # of text hashed at a time; 64 counters per word need many times as much
 # A task holds this many fingerprints of one key at a time.
 GROUP_ROWS = 1 << 15
 _LINK = "a bigint, b bigint"
@@ -43,7 +44,7 @@ def fingerprints(texts: pa.Array, shingle: int = SHINGLE) -> np.ndarray:
     half of the shingles' hashes (XXH64 with seed 42); repeated shingles count each time.
     """
     out = []
-    for piece in pieces(texts):
+    for piece in pieces(texts, PIECE_BYTES):
         flat, ends, first = split_words(piece, VISIBLE)
         begins = np.concatenate([[0], ends[:-1] + 1]).astype(np.int64) if len(ends) else ends
         n_words = np.diff(first)
