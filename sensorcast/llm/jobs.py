@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorcast.llm import chat, decontaminate, line_dedup, mixing, quality, simhash, top_k, url_filter, wrappers
+from sensorcast.llm import chat, decontaminate, line_dedup, lm_score, mixing, quality, simhash, top_k, url_filter, wrappers
 
 # Weights of languages in the training mix.
 LANGUAGE_TARGETS = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
@@ -78,6 +78,11 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     return scored.select("doc_id", "quality", (F.col("quality") >= 0.5).alias("keep"))
 
 
+def scored_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, its log10 probability under a word-count model and under an attention model."""
+    return lm_score.score_texts(read(spark, root, "documents").select("doc_id", "text"))
+
+
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The highest integer inner products of every 50th vector with all others."""
     vectors = top_k.usable_vectors(read(spark, root, "embeddings"), "vec_id", "embedding")
