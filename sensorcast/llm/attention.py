@@ -15,7 +15,7 @@ import numpy as np
 
 WINDOW, STRIDE = 48, 32
 WIDTH = 16  # of queries, keys and values
-BATCH = 64  # windows worked on at a time; they fit in a core's cache
+BATCH = 32  # windows worked on at a time; they fit in a core's cache
 
 
 @dataclass
