@@ -12,6 +12,7 @@ from sensorcast.llm.words import lanes, pieces, raw_bytes
 
 GRAM = 4  # bytes
 BITS = 11  # of the hash
+PIECE_BYTES = 1 << 20  # of text scored at a time; each byte takes a row of weights
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -26,7 +27,7 @@ def hashed_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def gram_shares(texts: pa.Array) -> np.ndarray:
     """Share of each bucket among a text's byte sequences, one row per text."""
     rows = [np.zeros((0, 1 << BITS), np.float32)]
-    for piece in pieces(texts):
+    for piece in pieces(texts, PIECE_BYTES):
         hashed, offsets = hashed_grams(piece)
         for a, b in zip(offsets[:-1], offsets[1:]):
             rows.append((np.bincount(hashed[a:b], minlength=1 << BITS) / max(b - a, 1)).astype(np.float32)[None])
@@ -44,7 +45,7 @@ class LinearModel:
     def posteriors(self, texts: pa.Array, extra: np.ndarray | None = None) -> np.ndarray:
         """Probability of each class (column) for each text (row)."""
         out = [np.zeros((0, len(self.bias)))]
-        for piece in pieces(texts):
+        for piece in pieces(texts, PIECE_BYTES):
             hashed, offsets = hashed_grams(piece)
             total = np.add.reduceat(self.grams[hashed], offsets[:-1], axis=0, dtype=np.float64)
             out.append(total / np.diff(offsets)[:, None])
