@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end in \z: $ would also match before a final line break.
 # A decimal or scientific number (sign, digits, optional point and fraction,
 # optional exponent) or one of the three special values, exact case.
-NUMBER_PATTERN = r"^([+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?|NaN|Infinity|-Infinity)$"
+NUMBER_PATTERN = r"^([+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?|NaN|Infinity|-Infinity)\z"
 # A whole number, as an epoch timestamp is written.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def strip_ws(c: Column) -> Column:
@@ -29,7 +30,7 @@ def numeric_fields_pattern(n: int) -> str:
     ws = "[ \\t\\r]*"
     num = "(?:[+-]?[0-9]+(?:\\.[0-9]*)?(?:[eE][+-]?[0-9]+)?|NaN|Infinity|-Infinity)"
     field = ws + num + ws
-    return "(?s)^(?:" + field + ",){" + str(n - 1) + "}" + field + "(?:,.*)?$"
+    return "(?s)^(?:" + field + ",){" + str(n - 1) + "}" + field + "(?:,.*)?\\z"
 
 
 def is_number(c: Column) -> Column:

@@ -10,7 +10,7 @@ def series_key(metric, tags):
     """``metric K=V ...`` with tags in ascending byte order of key."""
     entries = F.array_sort(F.map_entries(tags))
     kv = F.transform(entries, lambda e: F.concat(e["key"], F.lit("="), e["value"]))
-    return F.concat_ws(" ", metric, F.array_join(kv, " "))
+    return F.array_join(F.concat(F.array(metric), F.coalesce(kv, F.array().cast("array<string>"))), " ")
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:

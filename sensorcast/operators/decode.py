@@ -118,34 +118,34 @@ def decode_labelled(lines: DataFrame, n_features: int = 16) -> DataFrame:
 
     After removing a trailing CR the line must split into exactly n + 2
     fields, all but the first numbers. Headers, empty lines and lines with
-    another field count are skipped.
+    another field count are skipped. ``line_no`` is kept where the lines have
+    it; files read as text do not.
     """
     n = n_features + 2
-    parts = F.split(F.regexp_replace(F.col("line"), "\r$", ""), ",", -1)
+    parts = F.split(F.regexp_replace(F.col("line"), r"\r\z", ""), ",", -1)
     staged = lines.withColumn("_parts", parts)
     ok = F.size("_parts") == n
     for i in range(1, n):
         ok = ok & F.get(F.col("_parts"), i).rlike(NUMBER_PATTERN)
     return staged.filter(ok).select(
-        "file",
-        "line_no",
-        "modified_at",
+        *[c for c in ("file", "line_no", "modified_at") if c in lines.columns],
         F.get(F.col("_parts"), 1).cast("double").alias("label"),
         F.array(*[F.get(F.col("_parts"), i).cast("double") for i in range(2, n)]).alias("features"),
     )
 
 
 def _with_metric_status(lines: DataFrame) -> DataFrame:
-    trimmed = F.regexp_replace(F.col("line"), r"^[ \t]+|[ \t]+$", "")
+    trimmed = F.btrim(F.col("line"), F.lit(" \t"))
     staged = lines.withColumn("_tokens", F.split(trimmed, " ", -1)).withColumn("_trimmed", trimmed)
     tokens = F.col("_tokens")
     ts_text = F.get(tokens, 1)
     value_text = F.get(tokens, 2)
     # Everything after the third token; each tag in it is " K=V..." with a
     # non-empty key and value before any second '='. One anchored pattern
-    # checks them all without leaving generated code.
-    tail = F.regexp_extract(F.col("_trimmed"), r"^[^ ]* [^ ]* [^ ]*((?s:.*))$", 1)
-    bad_tag = ~tail.rlike(r"^(?: [^= ]+=[^= ]+[^ ]*)*$")
+    # checks them all without leaving generated code. It has one way to match a
+    # tag and never goes back, so long tags take time in proportion.
+    tail = F.regexp_extract(F.col("_trimmed"), r"^[^ ]* [^ ]* [^ ]*((?s:.*))\z", 1)
+    bad_tag = ~tail.rlike(r"^(?: [^= ]++=[^= ]++(?:=[^ ]*+)?)*+\z")
     ts_value = F.when(ts_text.rlike(INTEGER_PATTERN), ts_text.try_cast("bigint"))
     reason = (
         F.when(F.col("_trimmed") == "", F.lit("empty"))

@@ -80,6 +80,8 @@ def latest_readings(readings: DataFrame, n: int = 1, spec: SensorSpec = DEFAULT_
 def current_readings(readings: DataFrame, spec: SensorSpec = DEFAULT_SPEC, keep_timestamp: bool = False) -> DataFrame:
     """One reading per (sensor, whole tick): the latest arrival wins.
 
+    NaN, Infinity and -Infinity have no tick and are three times of their own.
+
     Latest is the highest (broker time, offset, topic, partition); a ``max``
     over that struct is associative and commutative, so merging batches
     in any grouping gives the same table.
@@ -87,10 +89,10 @@ def current_readings(readings: DataFrame, spec: SensorSpec = DEFAULT_SPEC, keep_
     cols = list(spec.reading_columns)
     keyed = readings.filter(F.col("sensor").isNotNull()).withColumn(
         "_tick", tick_of(F.col(spec.time_col), spec.resolution)
-    )
+    ).withColumn("_odd_time", F.when(F.col("_tick").isNull(), F.col(spec.time_col)))
     best = F.max(F.struct("timestamp", "offset", "topic", "partition", *cols)).alias("_best")
     extra = ["_best.timestamp"] if keep_timestamp else []
-    return keyed.groupBy("sensor", "_tick").agg(best).select(
+    return keyed.groupBy("sensor", "_tick", "_odd_time").agg(best).select(
         "sensor", *[F.col(f"_best.{c}").alias(c) for c in cols], "_best.topic", "_best.partition", "_best.offset", *extra
     )
 

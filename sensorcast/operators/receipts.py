@@ -56,9 +56,14 @@ def classify_receipts(receipts: DataFrame) -> DataFrame:
 
 
 def reply_counts(reply):
-    """(failed, success) from a JSON object reply whose two fields are whole numbers."""
-    parsed = F.from_json(reply, "failed bigint, success bigint")
-    ok = reply.rlike(r"^\s*\{") & parsed["failed"].isNotNull() & parsed["success"].isNotNull()
+    """(failed, success) from a JSON object reply whose two fields are whole numbers.
+
+    The reply is read as the only element of an array, which fails if any text
+    follows the object.
+    """
+    objects = F.from_json(F.concat(F.lit("["), reply, F.lit("]")), "array<struct<failed: bigint, success: bigint>>")
+    parsed = F.when(F.size(objects) == 1, F.get(objects, 0))
+    ok = F.coalesce(reply.rlike(r"^\s*\{"), F.lit(False)) & parsed["failed"].isNotNull() & parsed["success"].isNotNull()
     return ok, parsed
 
 

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from sensorcast.operators.features import quoted, usable_sql
 
 
+MAX_WEIGHTS = 10_000
+
+
 @dataclass(frozen=True)
 class LinearWeights:
     """Coefficients by feature name, in feature order, and an intercept."""
@@ -30,18 +33,18 @@ def load_weights(coefficients: DataFrame, model_id: int, features: tuple[str, ..
 
     Repeated coefficient rows are copies and count once. The model must
     hold exactly one weight per position 0..n-1; with ``features`` given,
-    n must equal their number. At most ``len(features)`` rows ever reach
-    the driver.
+    n must equal their number. Weights become literals of an expression, so a
+    model of over ``MAX_WEIGHTS`` is refused before any row reaches the driver.
     """
-    limit = (len(features) if features else 10_000) + 1
     rows = (
         coefficients.filter(F.col("model_id") == F.lit(model_id))
         .select("position", "feature", "weight", "intercept")
         .dropDuplicates(["position"])
-        .orderBy("position")
-        .limit(limit)
-        .collect()
     )
+    size, most = rows.count(), len(features) if features is not None else MAX_WEIGHTS
+    if size > most:
+        raise ValueError(f"model {model_id} has {size} weights, expected {'' if features is not None else 'at most '}{most}")
+    rows = rows.orderBy("position").collect()
     if not rows:
         raise ValueError(f"model {model_id} has no coefficients")
     positions = [r["position"] for r in rows]
@@ -77,7 +80,11 @@ def score(df: DataFrame, model: LinearWeights, output: str = "prediction") -> Da
 
 def classify(df: DataFrame, model: LinearWeights, threshold: float = 0.5) -> DataFrame:
     """Add ``probability = 1 / (1 + exp(-margin))`` and ``predicted_class``."""
-    margin = linear_margin(model)
+    return with_class(df, linear_margin(model), threshold)
+
+
+def with_class(df: DataFrame, margin: Column, threshold: float = 0.5) -> DataFrame:
+    """:func:`classify` for a margin that is already worked out."""
     prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
     return df.withColumn("probability", prob).withColumn(
         "predicted_class", F.when(F.col("probability").isNotNull(), (F.col("probability") > threshold).cast("int"))

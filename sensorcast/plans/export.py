@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorcast.operators import decode, payloads, points, scoring, stats
 from sensorcast.plans.scoring import REGRESSION_V2, stored_model
-from sensorcast.sources.tables import read_spread, read_table
+from sensorcast.sources.tables import read_table
 from sensorcast.streaming.runtime import read_back
 from sensorcast.spec import DEFAULT_SPEC, SensorSpec
 
 
 def _observations(spark: SparkSession, root: str, spec: SensorSpec = DEFAULT_SPEC) -> DataFrame:
     # The region joins onto readings, before they fan out into 17 points each.
-    hist = points.with_region(read_spread(spark, root, "sensor_history"), read_table(spark, root, "sensor_sites"))
+    hist = points.with_region(read_table(spark, root, "sensor_history"), read_table(spark, root, "sensor_sites"))
     return points.observation_points(hist, spec, keep=["region"])
 
 
@@ -61,7 +61,7 @@ def write_backfill_points(spark: SparkSession, root: str, path: str) -> DataFram
 
 
 def _received_points(spark: SparkSession, root: str) -> DataFrame:
-    return decode.decode_metric_lines(read_spread(spark, root, "metric_lines"))
+    return decode.decode_metric_lines(read_table(spark, root, "metric_lines"))
 
 
 def request_payloads(spark: SparkSession, root: str, size: int = 50) -> DataFrame:

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorcast.operators import catalog, decode, feed, stats
-from sensorcast.sources.tables import read_spread, read_table
+from sensorcast.sources.tables import read_table
 from sensorcast.streaming.runtime import read_back
 
 
 def readings_from_feed(spark: SparkSession, root: str) -> DataFrame:
-    return decode.decode_feed(read_spread(spark, root, "sensor_feed"))
+    return decode.decode_feed(read_table(spark, root, "sensor_feed"))
 
 
 def decode_feed(spark: SparkSession, root: str) -> DataFrame:
@@ -20,12 +20,12 @@ def decode_feed(spark: SparkSession, root: str) -> DataFrame:
 
 def decode_feed_strict(spark: SparkSession, root: str) -> DataFrame:
     """As :func:`decode_feed`, but the job fails on the first undecodable record."""
-    return decode.decode_feed(read_spread(spark, root, "sensor_feed"), on_error="fail")
+    return decode.decode_feed(read_table(spark, root, "sensor_feed"), on_error="fail")
 
 
 def feed_rejects(spark: SparkSession, root: str) -> DataFrame:
     """The broker records that do not decode, each with its reason."""
-    return decode.feed_rejects(read_spread(spark, root, "sensor_feed"))
+    return decode.feed_rejects(read_table(spark, root, "sensor_feed"))
 
 
 def quarantine_feed_rejects(spark: SparkSession, root: str, path: str) -> DataFrame:
@@ -42,19 +42,19 @@ def decode_labelled_drops(spark: SparkSession, root: str) -> DataFrame:
 
 def decode_metric_lines(spark: SparkSession, root: str) -> DataFrame:
     """Typed points with tag maps from the received metric lines."""
-    return decode.decode_metric_lines(read_spread(spark, root, "metric_lines"))
+    return decode.decode_metric_lines(read_table(spark, root, "metric_lines"))
 
 
 def quarantine_metric_lines(spark: SparkSession, root: str, path: str) -> DataFrame:
     """Write every malformed metric line, raw text and reason, to a reject table at ``path``."""
-    rejects = decode.metric_line_rejects(read_spread(spark, root, "metric_lines"))
+    rejects = decode.metric_line_rejects(read_table(spark, root, "metric_lines"))
     rejects.write.mode("errorifexists").parquet(path)
     return read_back(spark, path, rejects.schema)
 
 
 def metric_line_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Malformed metric lines with the reason each fails."""
-    return decode.metric_line_rejects(read_spread(spark, root, "metric_lines"))
+    return decode.metric_line_rejects(read_table(spark, root, "metric_lines"))
 
 
 def slice_stats(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorcast.operators import decode, evaluation, features, scoring
+from sensorcast.operators import decode, evaluation, features, labels, scoring, stats
 from sensorcast.sources.tables import read_table
 from sensorcast.spec import DEFAULT_SPEC, SensorSpec
 
@@ -24,17 +24,30 @@ def training_rows(spark: SparkSession, root: str, spec: SensorSpec = DEFAULT_SPE
     return features.training_table(read_table(spark, root, "sensor_history"), spec)
 
 
+def _scored_rows(spark: SparkSession, root: str, outputs: dict[str, Column], spec: SensorSpec = DEFAULT_SPEC) -> DataFrame:
+    """Training rows with predictions in place of the 50 features.
+
+    Predictions need a reading and its bucket only, so they are made before the
+    label join and that join moves a few columns.
+    """
+    history = read_table(spark, root, "sensor_history")
+    narrow = stats.with_bucket_stats(history, spec).select(
+        *spec.keys, spec.time_col, spec.target, *(c.alias(name) for name, c in outputs.items())
+    )
+    return labels.join_horizon_label(narrow, spec, source=history)
+
+
 def score_readings(spark: SparkSession, root: str, model_id: int = REGRESSION_V2) -> DataFrame:
     """Forecast of the target 5 s ahead for every training row, by a stored model."""
     model = stored_model(spark, root, model_id)
-    scored = scoring.score(training_rows(spark, root), model)
+    scored = _scored_rows(spark, root, {"prediction": scoring.linear_margin(model)})
     return scored.select("sensor", "ts", "ethylene", "label", "prediction")
 
 
 def classify_readings(spark: SparkSession, root: str, model_id: int = CLASSIFIER) -> DataFrame:
     """Probability that the target 5 s ahead exceeds the threshold, per training row."""
     model = stored_model(spark, root, model_id)
-    out = scoring.classify(training_rows(spark, root), model)
+    out = scoring.with_class(_scored_rows(spark, root, {"_margin": scoring.linear_margin(model)}), F.col("_margin"))
     return out.select("sensor", "ts", "labelC", "probability", "predicted_class")
 
 
@@ -57,15 +70,8 @@ def compare_models(spark: SparkSession, root: str) -> DataFrame:
     """Per sensor RMSE of the two stored regression versions on the history."""
     v1 = stored_model(spark, root, REGRESSION_V1)
     v2 = stored_model(spark, root, REGRESSION_V2)
-    rows = training_rows(spark, root).select(
-        "sensor",
-        "ts",
-        "ethylene",
-        "label",
-        scoring.linear_margin(v1).alias("prediction_v1"),
-        scoring.linear_margin(v2).alias("prediction_v2"),
-    )
-    return evaluation.compare_models(rows)
+    margins = {"prediction_v1": scoring.linear_margin(v1), "prediction_v2": scoring.linear_margin(v2)}
+    return evaluation.compare_models(_scored_rows(spark, root, margins))
 
 
 def latest_predictions(spark: SparkSession, root: str, n: int = 1) -> DataFrame:

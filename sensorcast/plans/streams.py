@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sensorcast.operators import decode
+from sensorcast.operators.scoring import LinearWeights
 from sensorcast.plans.scoring import CLASSIFIER, REGRESSION_V2, stored_model
 from sensorcast.session import run_dir, ship_package
+from sensorcast.sources.models import saved_weights
 from sensorcast.sources.tables import SCHEMAS, read_table, table_path
+from sensorcast.spec import DEFAULT_SPEC
 from sensorcast.streaming import event_time, landing, online, sources
 from sensorcast.streaming import scoring as stream_scoring
 from sensorcast.streaming.delivery import Transport
@@ -35,9 +38,18 @@ def _folders(spark: SparkSession, name: str, out_dir: str | None, checkpoint: st
 
 
 def feed_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+    """The feed table as a stream.
+
+    Jobs that summarise slices of broker time take all waiting files in one
+    micro-batch (``None``), so that a slice spread over files stays whole.
+    """
     return sources.feed_files(spark, stream_path(table_path(root, "sensor_feed")), max_files_per_trigger)
 
 
+def _model(spark: SparkSession, root: str, model_id: int, model_path: str | None) -> LinearWeights:
+    return saved_weights(model_path, DEFAULT_SPEC.features) if model_path else stored_model(spark, root, model_id)
+
+
 def land_feed(
     spark: SparkSession, root: str, out_dir: str | None = None, checkpoint: str | None = None, trigger: str | None = None
 ) -> DataFrame:
@@ -54,8 +66,12 @@ def forecast_stream(
     checkpoint: str | None = None,
     transport: Transport | None = None,
     trigger: str | None = None,
+    model_path: str | None = None,
 ) -> DataFrame:
-    """Score the feed per micro-batch with stored model 2 and publish metric points.
+    """Score the feed per micro-batch and publish metric points.
+
+    The model is stored model 2, or the one that ``train_forecaster`` saved at
+    ``model_path``.
 
     Returns every published point. With a transport, points are also sent
     as put requests and receipts stored beside them.
@@ -63,27 +79,32 @@ def forecast_stream(
     if transport is not None:
         ship_package(spark)
     out, ckpt = _folders(spark, "forecast-stream", out_dir, checkpoint)
-    model = stored_model(spark, root, REGRESSION_V2)
+    model = _model(spark, root, REGRESSION_V2, model_path)
     sites = read_table(spark, root, "sensor_sites")
     stream_scoring.forecast_stream(
-        spark, feed_stream(spark, root), model, sites, out, ckpt, transport=transport, trigger=trigger, block=True
+        spark, feed_stream(spark, root, None), model, sites, out, ckpt, transport=transport, trigger=trigger, block=True
     )
     return stream_scoring.stored_points(spark, out)
 
 
 def classify_stream(
-    spark: SparkSession, root: str, out_dir: str | None = None, checkpoint: str | None = None, trigger: str | None = None
+    spark: SparkSession,
+    root: str,
+    out_dir: str | None = None,
+    checkpoint: str | None = None,
+    trigger: str | None = None,
+    model_path: str | None = None,
 ) -> DataFrame:
-    """Score the feed per micro-batch with the stored classifier (model 3)."""
+    """Score the feed per micro-batch with the stored classifier (model 3), or the one that ``train_classifier`` saved."""
     out, ckpt = _folders(spark, "classify-stream", out_dir, checkpoint)
-    model = stored_model(spark, root, CLASSIFIER)
-    stream_scoring.classify_stream(feed_stream(spark, root), model, out, ckpt, trigger=trigger, block=True)
+    model = _model(spark, root, CLASSIFIER, model_path)
+    stream_scoring.classify_stream(feed_stream(spark, root, None), model, out, ckpt, trigger=trigger, block=True)
     return stream_scoring.stored_classified(spark, out)
 
 
 def _online(spark: SparkSession, root: str, out_dir: str | None, checkpoint: str | None, trigger: str | None) -> str:
     out, ckpt = _folders(spark, "online", out_dir, checkpoint)
-    lines = sources.drop_files(spark, stream_path(table_path(root, "labelled_drops")))
+    lines = sources.drop_files(spark, stream_path(table_path(root, "labelled_drops")), None)
     online.online_learning(spark, lines, out, ckpt, trigger=trigger, block=True)
     return out
 

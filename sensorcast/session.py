@@ -54,9 +54,13 @@ def shared_dir(spark: SparkSession) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Use the configured checkpoint folder, or make a local one when unset.
 
-    Only for local runs and tests: on a cluster the setting is always given.
+    Only local runs may leave it unset; on a cluster that is an error, since
+    executors cannot see a folder of the machine that starts them.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    master = spark.sparkContext.master
+    if not path and (master.startswith("local-cluster") or not master.startswith("local")):
+        return shared_dir(spark)
     if not path:
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sensorcast-ckpt-"))
         path = spark.sparkContext.getCheckpointDir()

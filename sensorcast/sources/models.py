@@ -6,6 +6,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from sensorcast.operators.scoring import LinearWeights
+
 COEFFICIENT_SCHEMA = T.StructType(
     [
         T.StructField("feature", T.StringType()),
@@ -30,6 +32,12 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def saved_weights(path: str, features: tuple[str, ...]) -> LinearWeights:
+    """The weights of a saved linear pipeline, to score with as with a stored model."""
+    last = load_model(path).stages[-1]
+    return LinearWeights(tuple(features), tuple(float(w) for w in last.coefficients.toArray()), float(last.intercept))
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -97,25 +97,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a frame over the cluster's cores when its scan yields fewer partitions.
-
-    A table stored as one small file scans as a single task; row-heavy work
-    after it (decoding, exploding readings into points) would then run on
-    one core. Large tables scan as many partitions and pass through
-    unchanged, so this adds a shuffle only where the input is small.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
-def read_spread(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """:func:`read_table`, spread over the cluster's cores when the table is small."""
-    return spread(read_table(spark, root, name))
-
-
 def as_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a table or micro-batch to SQL under ``name`` (a session-scoped view)."""
     df.createOrReplaceTempView(name)

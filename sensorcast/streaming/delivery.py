@@ -60,8 +60,9 @@ def deliver(payloads: DataFrame, transport: Transport, max_attempts: int = 3, ba
     """Send each (shard, chunk, endpoint, n_points, body) row; one receipt row per attempt.
 
     Retryable failures (408, 500, 503, no response) are tried again up to
-    ``max_attempts``. Requests run in the executors, one partition at a
-    time per task.
+    ``max_attempts``; after the last one the job fails, so that its micro-batch
+    counts as unsent and is sent again on restart. Requests run in the executors,
+    one partition at a time per task.
     """
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -76,8 +77,9 @@ def deliver(payloads: DataFrame, transport: Transport, max_attempts: int = 3, ba
                     )
                     if status is not None and status not in RETRYABLE:
                         break
-                    if attempt < max_attempts:
-                        time.sleep(backoff_s * attempt)
+                    if attempt == max_attempts:
+                        raise RuntimeError(f"{row.endpoint} took no points of {row.shard} in {attempt} attempts, last status {status}")
+                    time.sleep(backoff_s * attempt)
             frame = pd.DataFrame(out, columns=[f.name for f in RECEIPT_SCHEMA.fields])
             frame["status"] = frame["status"].astype("Int32")
             yield frame

@@ -112,21 +112,25 @@ def online_learning(
     weights_dir = f"{out_dir.rstrip('/')}/weights"
 
     def step(batch: DataFrame, batch_id: int) -> None:
+        if "line_no" not in batch.columns:  # files read as text
+            batch = batch.withColumn("line_no", F.lit(None).cast("int"))
         examples = decode.decode_labelled(batch, n_features).persist()
         try:
-            stats = batch_moments(examples, n_features).orderBy("modified_at").collect()
-            if not stats:
-                return
-            w = latest_weights_before(spark, weights_dir, stats[0]["modified_at"], n_features)
+            w = None
             learned, before = [], []
-            for row in stats:
+            # The sums of one batch of lines are needed at a time, so they are fetched in parts.
+            for row in batch_moments(examples, n_features).orderBy("modified_at").toLocalIterator():
+                if w is None:
+                    w = latest_weights_before(spark, weights_dir, row["modified_at"], n_features)
                 xx, xy = _matrices(row, n_features)
                 before.append((row["modified_at"], [float(v) for v in w]))
                 w = gradient_steps(w, xx, xy, int(row["n"]))
                 learned.append((row["modified_at"], int(row["n"]), [float(v) for v in w]))
+            if not learned:
+                return
             runtime.write_batch(spark.createDataFrame(learned, WEIGHTS_SCHEMA), out_dir, "weights", batch_id)
             prior = spark.createDataFrame(before, "modified_at timestamp, _w array<double>")
-            scored = examples.join(F.broadcast(prior), "modified_at").select(
+            scored = examples.join(prior, "modified_at").select(
                 "file",
                 "line_no",
                 "label",

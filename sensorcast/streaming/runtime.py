@@ -56,6 +56,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` finished. The folder itself exists from its start."""
+    return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
 def read_back(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a table a job wrote, with its schema; empty when nothing was written."""
     if not exists(spark, path):

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from sensorcast.operators import decode, payloads, points, scoring, stats
-from sensorcast.sources.tables import spread
 from sensorcast.streaming import delivery, runtime
 from sensorcast.spec import DEFAULT_SPEC, SensorSpec
 
@@ -56,20 +55,20 @@ def forecast_stream(
     ``points``; with a transport, points are sent as JSON bodies of at most
     50 and one receipt per request goes to ``receipts``. Every table is
     partitioned by batch id and rewritten on replay, and a batch whose
-    receipts exist is not sent again. The wall-clock origin is stored
+    receipts are complete is not sent again; one that failed midway is sent anew. The wall-clock origin is stored
     beside the checkpoint on first start and reused on restart.
     """
     origin = int(runtime.pinned_value(spark, f"{checkpoint.rstrip('/')}.origin_ms", str(int(origin_ms))))
     spec = DEFAULT_SPEC if origin == DEFAULT_SPEC.origin_ms else _with_origin(origin)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch = spread(batch).persist()
+        batch = batch.persist()
         try:
             runtime.write_batch(decode.feed_rejects(batch), out_dir, "rejects", batch_id)
             pts = batch_points(score_batch(batch, model, spec), sites, spec)
             pts = pts.select("sensor", "metric", "timestamp", "value", "tags", "topic", "partition", "offset")
             runtime.write_batch(pts, out_dir, "points", batch_id)
-            if transport is not None and not runtime.exists(spark, runtime.batch_path(out_dir, "receipts", batch_id)):
+            if transport is not None and not runtime.is_complete(spark, runtime.batch_path(out_dir, "receipts", batch_id)):
                 stored = runtime.read_back(spark, runtime.batch_path(out_dir, "points", batch_id), pts.schema)
                 bodies = payloads.request_payloads(stored, order=("timestamp", "metric", "value", "topic", "partition", "offset"))
                 routed = payloads.route_payloads(bodies, endpoints)
@@ -97,7 +96,7 @@ def classify_stream(
     """
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        runtime.write_batch(classify_batch(spread(batch), model), out_dir, "classified", batch_id)
+        runtime.write_batch(classify_batch(batch, model), out_dir, "classified", batch_id)
 
     writer = records.writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint)
     return runtime.wait(runtime.with_trigger(writer, trigger).start(), block)
