@@ -93,7 +93,7 @@ def _attend(model: Attention, before: np.ndarray, exp):
     q, k, v = model.query[now], model.key[before], values[before]
     weight = q @ k.transpose(0, 2, 1)
     weight += np.where(_BACK >= 0, model.distance[np.maximum(_BACK, 0)], np.float32(-80))
-    weight = exp(np.minimum(weight, 60, out=weight))
+    weight = exp(np.clip(weight, -80, 60, out=weight))
     weight *= _BACK >= 0
     mixed = weight @ v
     total = mixed[:, :, -1:]

@@ -30,3 +30,9 @@ def test_training_lowers_the_loss():
     for _ in range(50):
         trainer.step(*texts.windows(text, at))
     assert attention.text_scores(trainer.model, classes, texts.lengths).sum() > before / 3
+
+
+def test_extreme_weights_still_give_probabilities():
+    model = attention.Attention.start(np.zeros((5, 4)))
+    model.query[:], model.key[:] = 30, -30
+    assert np.isfinite(attention.text_scores(model, np.array([0, 1, 2, 3]), np.array([4]))).all()
