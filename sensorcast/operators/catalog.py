@@ -30,6 +30,24 @@ def metric_series_catalog(points: DataFrame) -> DataFrame:
     )
 
 
+def rollup_points(points: DataFrame, period_ms: int = 60_000) -> DataFrame:
+    """Per series and period: count, least, largest, sum and mean of the finite values.
+
+    ``minute_ms`` is where the period starts. Counts and sums of longer periods are the
+    sums over their parts, so coarser levels can be built from this one.
+    """
+    start = F.try_subtract(F.col("timestamp"), F.pmod(F.col("timestamp"), F.lit(period_ms)))
+    finite = points.filter(F.abs("value") < float("inf"))
+    keyed = finite.select(series_key(F.col("metric"), F.col("tags")).alias("series_key"), "metric", start.alias("minute_ms"), "value")
+    return keyed.groupBy("series_key", "metric", "minute_ms").agg(
+        F.count("value").alias("n_points"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        F.sum("value").alias("sum_value"),
+        F.avg("value").alias("mean_value"),
+    )
+
+
 def forecast_alignment(points: DataFrame, forecast: str = "prediction", observed: str = "ethylene") -> DataFrame:
     """Each forecast point paired with the observations of its sensor at the same time."""
     sensor = F.col("tags").getItem("SENSOR")

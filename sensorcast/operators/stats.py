@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorcast.functions.time import bucket_of, slice_of
+from sensorcast.operators.points import with_region
 from sensorcast.spec import DEFAULT_SPEC, SensorSpec
 
 
@@ -59,6 +60,21 @@ def bucket_stats(history: DataFrame, spec: SensorSpec = DEFAULT_SPEC) -> DataFra
     )
 
 
+def region_bucket_stats(history: DataFrame, sites: DataFrame, spec: SensorSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per site region and event-time bucket: ``n_sensors``, ``n_rows`` and the 34 statistics.
+
+    Every reading weighs the same, whichever sensor it comes from. Sensors without a
+    region, or not registered, form one group whose region is NULL. Readings without a
+    finite time are left out.
+    """
+    time = F.col(spec.time_col)
+    timed = history.filter(F.abs(time) < float("inf"))  # false for NaN, which sorts above infinity
+    placed = with_bucket(with_region(timed, sites), spec)
+    return placed.groupBy("region", "bucket").agg(
+        F.count_distinct(*spec.keys).alias("n_sensors"), F.count(F.lit(1)).alias("n_rows"), *stat_aggregates(spec)
+    )
+
+
 def with_bucket_stats(history: DataFrame, spec: SensorSpec = DEFAULT_SPEC) -> DataFrame:
     """Each reading with a time plus the statistics of its key and bucket."""
     keyed = with_bucket(history, spec).select(*spec.keys, "bucket", *spec.reading_columns)

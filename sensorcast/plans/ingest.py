@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorcast.operators import catalog, decode, feed, stats
+from sensorcast.operators import catalog, decode, drift, feed, stats
+from sensorcast.session import run_dir
 from sensorcast.sources.tables import read_table
 from sensorcast.streaming.runtime import read_back
 
@@ -111,6 +112,22 @@ def metric_series_catalog(spark: SparkSession, root: str) -> DataFrame:
     return catalog.metric_series_catalog(_distinct_points(spark, root))
 
 
+def rollup_points(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Write one-minute aggregates of the received series to a table and return it as read back.
+
+    Without ``path`` the table goes to a fresh folder under the session's checkpoint folder.
+    """
+    table = catalog.rollup_points(_distinct_points(spark, root))
+    path = path or run_dir(spark, "rollup")
+    table.write.mode("errorifexists").parquet(path)
+    return read_back(spark, path, table.schema)
+
+
+def feed_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """How far each sensor channel of the live feed has drifted from the history."""
+    return drift.drift_report(read_table(spark, root, "sensor_history"), readings_from_feed(spark, root))
+
+
 def forecast_alignment(spark: SparkSession, root: str) -> DataFrame:
     """Published forecasts paired with the observed target at the same time and sensor."""
     return catalog.forecast_alignment(_distinct_points(spark, root))

@@ -35,14 +35,14 @@ L1_RATIO = 0.8
 MIN_SENSOR_ROWS = 100
 
 
-def regression_pipeline(spec: SensorSpec = DEFAULT_SPEC) -> Pipeline:
+def regression_pipeline(spec: SensorSpec = DEFAULT_SPEC, reg: float = REG_PARAM) -> Pipeline:
     """Assembler plus elastic-net linear regression, predicting ``label``."""
     assembler = VectorAssembler(inputCols=list(spec.features), outputCol="features")
     lr = LinearRegression(
         featuresCol="features",
         labelCol="label",
         maxIter=MAX_ITER,
-        regParam=REG_PARAM,
+        regParam=reg,
         elasticNetParam=L1_RATIO,
         solver="normal",
     )
@@ -63,10 +63,10 @@ def classifier_pipeline(spec: SensorSpec = DEFAULT_SPEC) -> Pipeline:
     return Pipeline(stages=[assembler, lr])
 
 
-def fit_forecaster(training: DataFrame, spec: SensorSpec = DEFAULT_SPEC) -> PipelineModel:
+def fit_forecaster(training: DataFrame, spec: SensorSpec = DEFAULT_SPEC, reg: float = REG_PARAM) -> PipelineModel:
     """Fit the forecaster on usable training rows (repeats count repeatedly)."""
     rows = features.usable_rows(training, spec).select(*spec.features, F.col("label").cast("double"))
-    return regression_pipeline(spec).fit(rows)
+    return regression_pipeline(spec, reg).fit(rows)
 
 
 def fit_classifier(training: DataFrame, spec: SensorSpec = DEFAULT_SPEC) -> PipelineModel:
@@ -129,6 +129,34 @@ def backtest_forecaster(spark: SparkSession, root: str, share: float = 0.8) -> D
         usable.unpersist()
 
 
+def tune_forecaster(
+    spark: SparkSession, root: str, regs: tuple[float, ...] = (0.1, 0.3, 1.0, 3.0), share: float = 0.8, model_path: str | None = None
+) -> DataFrame:
+    """Choose the regularisation by the error on later readings, then fit on all rows and save.
+
+    The earliest ``share`` of usable rows trains. One row per strength tried, with
+    its error; ``chosen`` marks the smallest, the stronger one of equals. Without test
+    rows the errors are NULL and the default strength is chosen; without usable rows
+    no model is saved.
+    """
+    spec = DEFAULT_SPEC
+    usable = features.usable_rows(_training(spark, root, spec), spec).persist()
+    try:
+        cut = quantile.lower_quantile(usable, spec.time_col, share)
+        train, test = usable.filter(F.col(spec.time_col) <= F.lit(cut)), usable.filter(F.col(spec.time_col) > F.lit(cut))
+        rmse = lambda c: F.sqrt(F.avg((F.col(c) - F.col("label")) ** 2))
+        n_train = train.count()
+        n_test, persistence = test.agg(F.count(F.lit(1)), rmse(spec.target)).first()
+        errors = {reg: fit_forecaster(train, spec, reg).transform(test).agg(rmse("prediction")).first()[0] if n_test else None for reg in regs}
+        chosen = min(regs, key=lambda reg: (errors[reg], -reg)) if n_test else REG_PARAM
+        if n_train:
+            models.save_model(fit_forecaster(usable, spec, chosen), model_path or run_dir(spark, "tuned-forecaster"))
+    finally:
+        usable.unpersist()
+    rows = [(reg, n_train, n_test, errors[reg], persistence, reg == chosen) for reg in regs]
+    return spark.createDataFrame(rows, "reg double, n_train long, n_test long, rmse double, persistence_rmse double, chosen boolean")
+
+
 def _materialise(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Write a small result under the checkpoint folder and read it back, cutting lineage."""
     path = run_dir(spark, "result")
@@ -230,6 +258,7 @@ __all__ = [
     "train_forecaster",
     "train_classifier",
     "backtest_forecaster",
+    "tune_forecaster",
     "per_sensor_forecasters",
     "retrain_from_feed",
 ]

@@ -1,11 +1,14 @@
 """Model fitting: acceptance against exact minimisers, online steps, scoring arithmetic."""
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from sensorcast.operators import features, moments, scoring
 from sensorcast.plans import training
+from sensorcast.sources import models
 from sensorcast.sources.tables import read_table
 from sensorcast.spec import DEFAULT_SPEC
 from sensorcast.streaming.online import gradient_steps
@@ -98,8 +101,6 @@ def test_dot_products(spark):
 
 
 def test_saving_twice_fails(spark, usable, scratch):
-    from sensorcast.sources import models
-
     model = training.fit_forecaster(usable.limit(500))
     path = scratch + "/m"
     models.save_model(model, path)
@@ -118,3 +119,22 @@ def test_backtest_cut_is_exact(spark, usable):
     k = int(np.ceil(0.8 * len(ts)))
     assert lower_quantile(usable, "ts", 0.8) == ts[k - 1]
     assert lower_quantile(usable, "ts", 0.8, bins=4) == ts[k - 1]
+
+
+def test_tuning_chooses_the_smallest_error_and_saves_the_model(spark, sf001, scratch):
+    path = os.path.join(scratch, "tuned")
+    rows = training.tune_forecaster(spark, sf001, model_path=path).collect()
+    best = min(rows, key=lambda r: (r.rmse, -r.reg))
+    assert [r.reg for r in rows if r.chosen] == [best.reg]
+    saved = models.load_model(path).stages[-1]
+    assert saved.getRegParam() == best.reg
+    usable = features.usable_rows(features.training_table(spark.read.parquet(f"{sf001}/sensor_history.parquet")))
+    assert {r.n_train + r.n_test for r in rows} == {usable.count()}
+    assert all(r.n_train >= 0.8 * (r.n_train + r.n_test) for r in rows)
+
+
+def test_tuning_without_later_readings_keeps_the_default(spark, sf001, scratch):
+    history = spark.read.parquet(f"{sf001}/sensor_history.parquet")
+    history.limit(0).write.parquet(f"{scratch}/sensor_history.parquet")
+    rows = training.tune_forecaster(spark, scratch).collect()
+    assert [(r.reg, r.chosen, r.n_train, r.rmse, r.persistence_rmse) for r in rows if r.chosen] == [(0.3, True, 0, None, None)]
