@@ -15,12 +15,13 @@ from pyspark.sql.types import StructType
 
 from sensorcast.operators import decode
 from sensorcast.operators.scoring import LinearWeights
+from sensorcast.plans import training
 from sensorcast.plans.scoring import CLASSIFIER, REGRESSION_V2, stored_model
 from sensorcast.session import run_dir, ship_package
-from sensorcast.sources.models import saved_weights
+from sensorcast.sources.models import next_version_path, saved_weights
 from sensorcast.sources.tables import SCHEMAS, read_table, table_path
 from sensorcast.spec import DEFAULT_SPEC
-from sensorcast.streaming import event_time, landing, online, sources
+from sensorcast.streaming import event_time, landing, online, runtime, sources
 from sensorcast.streaming import scoring as stream_scoring
 from sensorcast.streaming.delivery import Transport
 
@@ -102,6 +103,32 @@ def classify_stream(
     return stream_scoring.stored_classified(spark, out)
 
 
+def train_and_predict(
+    spark: SparkSession,
+    exports: str,
+    root: str,
+    models_dir: str | None = None,
+    out_dir: str | None = None,
+    checkpoint: str | None = None,
+    trigger: str | None = None,
+) -> DataFrame:
+    """Train both models on CSV exports of the history, save them, and score the feed with the saved models.
+
+    The models become the next version under ``models_dir``. Where they are is noted
+    beside the checkpoint once both are saved, so a restarted stream goes on with the
+    models it began with.
+    """
+    out, ckpt = _folders(spark, "predict-stream", out_dir, checkpoint)
+    note = f"{ckpt.rstrip('/')}.models"
+    base = next_version_path(spark, models_dir or run_dir(spark, "models"))
+    if not runtime.exists(spark, note):
+        training.train_from_csv(spark, exports, f"{base}/forecaster", f"{base}/classifier")
+    base = runtime.pinned_value(spark, note, base)
+    forecaster, classifier = (saved_weights(f"{base}/{name}", DEFAULT_SPEC.features) for name in ("forecaster", "classifier"))
+    stream_scoring.predict_stream(feed_stream(spark, root, None), forecaster, classifier, out, ckpt, trigger=trigger, block=True)
+    return stream_scoring.stored_predictions(spark, out)
+
+
 def _online(spark: SparkSession, root: str, out_dir: str | None, checkpoint: str | None, trigger: str | None) -> str:
     out, ckpt = _folders(spark, "online", out_dir, checkpoint)
     lines = sources.drop_files(spark, stream_path(table_path(root, "labelled_drops")), None)
@@ -123,6 +150,23 @@ def online_score_stream(
     return online.stored_scores(spark, _online(spark, root, out_dir, checkpoint, trigger))
 
 
+def online_forecast(
+    spark: SparkSession, drops: str, root: str, out_dir: str | None = None, checkpoint: str | None = None, trigger: str | None = None
+) -> DataFrame:
+    """Learn from labelled text files in folder ``drops`` and score the feed with the weights of its time.
+
+    The feed is not trained on. Its channels are centred and scaled per sensor first,
+    as in the training files.
+    """
+    out, ckpt = _folders(spark, "online-forecast", out_dir, checkpoint)
+    online.online_learning(spark, sources.line_files(spark, drops, None), out, f"{ckpt}/learn", trigger=trigger, block=True)
+    scaling = f"{out.rstrip('/')}/scaling"
+    if not runtime.is_complete(spark, scaling):
+        online.channel_scaling(decode.decode_feed(read_table(spark, root, "sensor_feed"))).write.mode("overwrite").parquet(scaling)
+    online.score_live(spark, feed_stream(spark, root, None), spark.read.parquet(scaling), out, f"{ckpt}/score", trigger=trigger, block=True)
+    return online.stored_live_scores(spark, out)
+
+
 def merge_feed_readings(
     spark: SparkSession, root: str, out_dir: str | None = None, checkpoint: str | None = None, trigger: str | None = None
 ) -> DataFrame:

@@ -24,6 +24,7 @@ from sensorcast.operators import decode, feed, features, moments, quantile
 from sensorcast.session import run_dir, ship_package
 from sensorcast.streaming.runtime import read_back
 from sensorcast.sources import models
+from sensorcast.sources.history import read_history_csv
 from sensorcast.sources.tables import read_table
 from sensorcast.spec import DEFAULT_SPEC, SensorSpec
 
@@ -103,6 +104,16 @@ def train_classifier(spark: SparkSession, root: str, model_path: str | None = No
     return model_coefficients(spark, model)
 
 
+def train_from_csv(spark: SparkSession, exports: str, forecaster_path: str, classifier_path: str) -> None:
+    """Fit both models on a folder of CSV exports and save them. Saving over a model fails."""
+    usable = features.usable_rows(features.training_table(read_history_csv(spark, exports))).persist()
+    try:
+        models.save_model(fit_forecaster(usable), forecaster_path)
+        models.save_model(fit_classifier(usable), classifier_path)
+    finally:
+        usable.unpersist()
+
+
 def backtest_forecaster(spark: SparkSession, root: str, share: float = 0.8) -> DataFrame:
     """Fit on the earliest ``share`` of usable rows by time, report per-sensor test error.
 
@@ -257,6 +268,7 @@ def exact_fit_rmse(usable: DataFrame, spec: SensorSpec = DEFAULT_SPEC) -> float:
 __all__ = [
     "train_forecaster",
     "train_classifier",
+    "train_from_csv",
     "backtest_forecaster",
     "tune_forecaster",
     "per_sensor_forecasters",

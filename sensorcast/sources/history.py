@@ -14,10 +14,14 @@ def read_history_csv(spark: SparkSession, path: str, schema: T.StructType | None
 
     Columns are read as text and cast to ``schema`` (default: the history
     table's), so there is no inference pass over the data; extra columns in
-    the file are ignored and a malformed number fails the job.
+    the file are ignored and a malformed number fails the job. Folders are read with
+    all folders in them. In an export without a ``sensor`` column each file is a series
+    of its own, named by its path.
     """
     schema = schema or SCHEMAS["sensor_history"]
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = spark.read.option("header", True).option("inferSchema", False).option("recursiveFileLookup", True).csv(path)
+    if "sensor" in schema.fieldNames() and "sensor" not in raw.columns:
+        raw = raw.select("*", F.col("_metadata.file_path").alias("sensor"))
     return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 

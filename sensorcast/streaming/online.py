@@ -13,11 +13,13 @@ rewrites the same rows.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorcast.operators import decode
+from sensorcast.operators.stats import with_slice
+from sensorcast.spec import DEFAULT_SPEC, SensorSpec
 from sensorcast.streaming import runtime
 
 # Gradient-descent settings: step size, steps per batch, convergence tolerance.
@@ -146,6 +148,66 @@ def online_learning(
     return runtime.wait(runtime.with_trigger(writer, trigger).start(), block)
 
 
+def channel_scaling(readings: DataFrame, spec: SensorSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per sensor (NULL is one too), the mean ``m_<c>`` and deviation ``s_<c>`` of each channel's finite values."""
+    finite = {c: F.when(F.abs(c) < float("inf"), F.col(c)) for c in spec.channels}
+    return readings.groupBy("sensor").agg(
+        *[F.avg(v).alias(f"m_{c}") for c, v in finite.items()], *[F.stddev_samp(v).alias(f"s_{c}") for c, v in finite.items()]
+    )
+
+
+def weights_by_slice(slices: DataFrame, weights: DataFrame, width_s: int = 5) -> DataFrame:
+    """For each arrival slice, the weights after the last batch before its start (NULL if none).
+
+    The ordered window has one narrow row per slice and per training batch, never one per reading.
+    """
+    starts = slices.select(F.timestamp_seconds(F.col("slice") * width_s).alias("at"), F.lit(0).alias("kind"), "slice", F.lit(None).cast("array<double>").alias("w"))
+    learned = weights.select(F.col("batch_modified_at").alias("at"), F.lit(1).alias("kind"), F.lit(None).cast("bigint").alias("slice"), F.col("weights").alias("w"))
+    so_far = Window.orderBy("at", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    return starts.unionByName(learned).withColumn("w", F.last("w", ignorenulls=True).over(so_far)).filter("kind = 0").select("slice", "w")
+
+
+def score_live(
+    spark: SparkSession,
+    records: DataFrame,
+    scaling: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    spec: SensorSpec = DEFAULT_SPEC,
+    trigger: str | None = None,
+    block: bool = False,
+):
+    """Score live readings with the weights learned before their arrival slice, into ``out_dir/live``.
+
+    Weights are those :func:`online_learning` keeps in the same folder; before the first
+    batch they are zero. A reading with a NaN or infinite channel has no prediction.
+    """
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        readings = with_slice(decode.decode_feed(batch))
+        weights = weights_by_slice(readings.select("slice").distinct(), stored_weights(spark, out_dir))
+        scales = scaling.withColumnRenamed("sensor", "_sensor")
+        joined = readings.join(weights, "slice").join(scales, F.col("sensor").eqNullSafe(F.col("_sensor")))
+        total, usable = F.lit(0.0), F.lit(True)
+        for i, c in enumerate(spec.channels):
+            scaled = F.when(F.col(f"s_{c}") > 0, (F.col(c) - F.col(f"m_{c}")) / F.col(f"s_{c}")).otherwise(0.0)
+            total = total + F.when(F.col("w").isNull(), 0.0).otherwise(F.get("w", F.lit(i))) * scaled
+            usable = usable & (F.abs(c) < float("inf"))
+        scored = joined.select("topic", "partition", "offset", F.col(spec.target).alias("label"), F.when(usable, total).alias("prediction"))
+        runtime.write_batch(scored, out_dir, "live", batch_id)
+
+    writer = records.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
+    return runtime.wait(runtime.with_trigger(writer, trigger).start(), block)
+
+
+LIVE_SCHEMA = "topic string, partition int, offset bigint, label double, prediction double"
+
+
+def stored_live_scores(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every live reading with its prediction."""
+    return runtime.read_back(spark, f"{out_dir.rstrip('/')}/live", T.StructType.fromDDL(LIVE_SCHEMA))
+
+
 SCORES_SCHEMA = T.StructType(
     [
         T.StructField("file", T.StringType()),

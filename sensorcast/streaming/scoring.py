@@ -102,6 +102,29 @@ def classify_stream(
     return runtime.wait(runtime.with_trigger(writer, trigger).start(), block)
 
 
+def predict_stream(
+    records: DataFrame,
+    forecaster: scoring.LinearWeights,
+    classifier: scoring.LinearWeights,
+    out_dir: str,
+    checkpoint: str,
+    trigger: str | None = "5 seconds",
+    block: bool = False,
+):
+    """Forecast and probability of exceeding the threshold, per live reading, from one pass over its slice.
+
+    Results go to ``out_dir/predicted`` partitioned by batch id, rewritten on replay.
+    """
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        readings = stats.with_slice_stats(decode.decode_feed(batch))
+        both = scoring.classify(scoring.score(readings, forecaster), classifier)
+        runtime.write_batch(both.select(*PREDICTED_SCHEMA.fieldNames()), out_dir, "predicted", batch_id)
+
+    writer = records.writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint)
+    return runtime.wait(runtime.with_trigger(writer, trigger).start(), block)
+
+
 def _with_origin(origin_ms: int) -> SensorSpec:
     from dataclasses import replace
 
@@ -128,6 +151,12 @@ CLASSIFIED_SCHEMA = T.StructType(
         T.StructField("predicted_class", T.IntegerType()),
     ]
 )
+PREDICTED_SCHEMA = T.StructType([*CLASSIFIED_SCHEMA.fields[:5], T.StructField("prediction", T.DoubleType()), T.StructField("probability", T.DoubleType())])
+
+
+def stored_predictions(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All readings with both predictions."""
+    return runtime.read_back(spark, f"{out_dir.rstrip('/')}/predicted", PREDICTED_SCHEMA)
 
 
 def stored_points(spark: SparkSession, out_dir: str) -> DataFrame:
