@@ -30,26 +30,29 @@ def request_payloads(
     size: int = 50,
     shard_ms: int = 60_000,
     order: tuple[str, ...] = ("timestamp", "metric", "value", "line_id"),
+    within: tuple[str, ...] = (),
 ) -> DataFrame:
-    """(shard, chunk, n_points, body) for points (metric, timestamp, value, tags, ...).
+    """(*within, shard, chunk, n_points, body) for points (metric, timestamp, value, tags, ...).
 
     ``body`` is a JSON array of point objects in rank order, or the bare
     object for a chunk of one. Every point lands in exactly one body. The
-    rank window is per shard, which one sensor-minute bounds.
+    rank window is per shard, which one sensor-minute bounds. Points that
+    differ in a column of ``within`` never share a body.
     """
     shard = shard_of(F.col("tags").getItem("SENSOR"), F.col("timestamp"), shard_ms)
-    w = Window.partitionBy("shard").orderBy(*[F.col(c).asc() for c in order])
+    w = Window.partitionBy(*within, "shard").orderBy(*[F.col(c).asc() for c in order])
     ranked = (
         points.withColumn("shard", shard)
         .withColumn("_rank", F.row_number().over(w))
         .select(
+            *within,
             "shard",
             F.floor((F.col("_rank") - 1) / F.lit(size)).cast("int").alias("chunk"),
             F.col("_rank"),
             point_json(F.col("metric"), F.col("timestamp"), F.col("value"), F.col("tags")).alias("_obj"),
         )
     )
-    grouped = ranked.groupBy("shard", "chunk").agg(
+    grouped = ranked.groupBy(*within, "shard", "chunk").agg(
         F.count(F.lit(1)).cast("int").alias("n_points"),
         F.array_sort(F.collect_list(F.struct("_rank", "_obj"))).alias("_objs"),
     )
@@ -57,7 +60,7 @@ def request_payloads(
     body = F.when(F.col("n_points") == 1, F.get(objs, 0)).otherwise(
         F.concat(F.lit("["), F.array_join(objs, ","), F.lit("]"))
     )
-    return grouped.select("shard", "chunk", "n_points", body.alias("body"))
+    return grouped.select(*within, "shard", "chunk", "n_points", body.alias("body"))
 
 
 def route_payloads(payloads: DataFrame, endpoints: list[str] | tuple[str, ...] = (DEFAULT_ENDPOINT,)) -> DataFrame:

@@ -84,6 +84,24 @@ def delivery_report(receipts: DataFrame) -> DataFrame:
     )
 
 
+def slice_report(receipts: DataFrame) -> DataFrame:
+    """Per slice of broker time: points published, acknowledged by the endpoint, and the rest.
+
+    A request that was tried again counts once, by its last attempt.
+    """
+    requests = (
+        distinct_receipts(receipts)
+        .groupBy("batch_id", "slice", "shard", "chunk")
+        .agg(F.max_by(F.struct("n_points", "reply"), "attempt").alias("last"))
+    )
+    ok, parsed = reply_counts(F.col("last.reply"))
+    counts = requests.groupBy("slice").agg(
+        F.sum("last.n_points").cast("bigint").alias("published"),
+        F.sum(F.when(ok, parsed["success"]).otherwise(0)).cast("bigint").alias("acknowledged"),
+    )
+    return counts.withColumn("unacknowledged", F.col("published") - F.col("acknowledged"))
+
+
 def pending_retries(receipts: DataFrame) -> DataFrame:
     """Request chunks never delivered whose latest attempt failed in a retryable way.
 

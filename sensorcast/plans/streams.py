@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from sensorcast.operators import decode
+from sensorcast.operators import decode, receipts
 from sensorcast.operators.scoring import LinearWeights
 from sensorcast.plans import training
 from sensorcast.plans.scoring import CLASSIFIER, REGRESSION_V2, stored_model
@@ -23,7 +23,7 @@ from sensorcast.sources.tables import SCHEMAS, read_table, table_path
 from sensorcast.spec import DEFAULT_SPEC
 from sensorcast.streaming import event_time, landing, online, runtime, sources
 from sensorcast.streaming import scoring as stream_scoring
-from sensorcast.streaming.delivery import Transport
+from sensorcast.streaming.delivery import Transport, dry_run
 
 
 def stream_path(path: str) -> str:
@@ -65,7 +65,7 @@ def forecast_stream(
     root: str,
     out_dir: str | None = None,
     checkpoint: str | None = None,
-    transport: Transport | None = None,
+    transport: Transport | None = dry_run,
     trigger: str | None = None,
     model_path: str | None = None,
 ) -> DataFrame:
@@ -74,8 +74,9 @@ def forecast_stream(
     The model is stored model 2, or the one that ``train_forecaster`` saved at
     ``model_path``.
 
-    Returns every published point. With a transport, points are also sent
-    as put requests and receipts stored beside them.
+    Returns every published point. Points go out as put requests through
+    ``transport``, with receipts stored beside them. The default only checks the
+    requests; pass ``delivery.HttpTransport()`` to send them, or None for no requests.
     """
     if transport is not None:
         ship_package(spark)
@@ -88,6 +89,19 @@ def forecast_stream(
     return stream_scoring.stored_points(spark, out)
 
 
+def publish_receipts_report(
+    spark: SparkSession,
+    root: str,
+    out_dir: str | None = None,
+    checkpoint: str | None = None,
+    transport: Transport = dry_run,
+) -> DataFrame:
+    """Publish the feed's points, then compare what went out with what the endpoint took, per slice of broker time."""
+    out, ckpt = _folders(spark, "publish-report", out_dir, checkpoint)
+    forecast_stream(spark, root, out, ckpt, transport)
+    return receipts.slice_report(stream_scoring.stored_receipts(spark, out))
+
+
 def classify_stream(
     spark: SparkSession,
     root: str,

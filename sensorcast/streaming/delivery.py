@@ -7,6 +7,7 @@ then read the stored receipts instead of re-running the requests.
 
 from __future__ import annotations
 
+import json
 import time
 import urllib.error
 import urllib.request
@@ -25,6 +26,7 @@ Transport = Callable[[str, str], tuple]
 
 RECEIPT_SCHEMA = T.StructType(
     [
+        T.StructField("slice", T.LongType()),
         T.StructField("shard", T.StringType()),
         T.StructField("chunk", T.IntegerType()),
         T.StructField("attempt", T.IntegerType()),
@@ -56,8 +58,20 @@ class HttpTransport:
             return None, None
 
 
+def dry_run(endpoint: str, body: str) -> tuple:
+    """Answer a request as a put endpoint would, sending nothing: a transport for rehearsals.
+
+    A point counts as failed if it has no tag, no time (its reading's time is not a
+    finite number) or an infinite value.
+    """
+    points = json.loads(body)
+    points = points if isinstance(points, list) else [points]
+    failed = sum(not p.get("tags") or "timestamp" not in p or p["value"] in ("Infinity", "-Infinity") for p in points)
+    return 200, json.dumps({"failed": failed, "success": len(points) - failed})
+
+
 def deliver(payloads: DataFrame, transport: Transport, max_attempts: int = 3, backoff_s: float = 0.5) -> DataFrame:
-    """Send each (shard, chunk, endpoint, n_points, body) row; one receipt row per attempt.
+    """Send each (slice, shard, chunk, endpoint, n_points, body) row; one receipt row per attempt.
 
     Retryable failures (408, 500, 503, no response) are tried again up to
     ``max_attempts``; after the last one the job fails, so that its micro-batch
@@ -73,7 +87,7 @@ def deliver(payloads: DataFrame, transport: Transport, max_attempts: int = 3, ba
                     sent_at = pd.Timestamp.now(tz="UTC")
                     status, reply = transport(row.endpoint, row.body)
                     out.append(
-                        (row.shard, int(row.chunk), attempt, row.endpoint, int(row.n_points), status, reply, sent_at)
+                        (int(row.slice), row.shard, int(row.chunk), attempt, row.endpoint, int(row.n_points), status, reply, sent_at)
                     )
                     if status is not None and status not in RETRYABLE:
                         break
@@ -84,7 +98,7 @@ def deliver(payloads: DataFrame, transport: Transport, max_attempts: int = 3, ba
             frame["status"] = frame["status"].astype("Int32")
             yield frame
 
-    return payloads.select("shard", "chunk", "endpoint", "n_points", "body").mapInPandas(send, RECEIPT_SCHEMA)
+    return payloads.select("slice", "shard", "chunk", "endpoint", "n_points", "body").mapInPandas(send, RECEIPT_SCHEMA)
 
 
 def number_receipts(receipts: DataFrame, batch_id: int) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from sensorcast.operators import decode, payloads, points, scoring, stats
+from sensorcast.sources.tables import SCHEMAS
 from sensorcast.streaming import delivery, runtime
 from sensorcast.spec import DEFAULT_SPEC, SensorSpec
 
@@ -31,7 +32,7 @@ def classify_batch(records: DataFrame, model: scoring.LinearWeights, spec: Senso
 
 def batch_points(scored: DataFrame, sites: DataFrame, spec: SensorSpec = DEFAULT_SPEC) -> DataFrame:
     """Observation and forecast points of scored readings, tagged by sensor and region."""
-    keep = ["topic", "partition", "offset"]
+    keep = ["topic", "partition", "offset", "slice"]
     regions = points.with_region(scored.select(*keep, *spec.keys, *spec.reading_columns, "prediction"), sites)
     return points.tag_points(points.forecast_points(regions, spec, keep=[*keep, "region"]))
 
@@ -53,7 +54,8 @@ def forecast_stream(
 
     Per micro-batch: undecodable records go to ``rejects``; points go to
     ``points``; with a transport, points are sent as JSON bodies of at most
-    50 and one receipt per request goes to ``receipts``. Every table is
+    50, each from one slice of broker time, and one receipt per request goes to
+    ``receipts``. Every table is
     partitioned by batch id and rewritten on replay, and a batch whose
     receipts are complete is not sent again; one that failed midway is sent anew. The wall-clock origin is stored
     beside the checkpoint on first start and reused on restart.
@@ -66,11 +68,12 @@ def forecast_stream(
         try:
             runtime.write_batch(decode.feed_rejects(batch), out_dir, "rejects", batch_id)
             pts = batch_points(score_batch(batch, model, spec), sites, spec)
-            pts = pts.select("sensor", "metric", "timestamp", "value", "tags", "topic", "partition", "offset")
+            pts = pts.select("sensor", "metric", "timestamp", "value", "tags", "topic", "partition", "offset", "slice")
             runtime.write_batch(pts, out_dir, "points", batch_id)
             if transport is not None and not runtime.is_complete(spark, runtime.batch_path(out_dir, "receipts", batch_id)):
                 stored = runtime.read_back(spark, runtime.batch_path(out_dir, "points", batch_id), pts.schema)
-                bodies = payloads.request_payloads(stored, order=("timestamp", "metric", "value", "topic", "partition", "offset"))
+                order = ("timestamp", "metric", "value", "topic", "partition", "offset")
+                bodies = payloads.request_payloads(stored, order=order, within=("slice",))
                 routed = payloads.route_payloads(bodies, endpoints)
                 receipts = delivery.number_receipts(delivery.deliver(routed, transport), batch_id)
                 runtime.write_batch(receipts, out_dir, "receipts", batch_id)
@@ -164,6 +167,12 @@ def stored_points(spark: SparkSession, out_dir: str) -> DataFrame:
     return runtime.read_back(spark, f"{out_dir.rstrip('/')}/points", POINTS_SCHEMA)
 
 
+def stored_receipts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The receipts of all requests, with their slice of broker time."""
+    schema = T.StructType([*SCHEMAS["put_receipts"].fields, T.StructField("slice", T.LongType())])
+    return runtime.read_back(spark, f"{out_dir.rstrip('/')}/receipts", schema)
+
+
 def stored_classified(spark: SparkSession, out_dir: str) -> DataFrame:
     """All classified readings."""
     return runtime.read_back(spark, f"{out_dir.rstrip('/')}/classified", CLASSIFIED_SCHEMA)

@@ -132,3 +132,12 @@ def test_features_do_not_pass_through_the_label_join(spark, sf0001):
     joined = scoring_jobs.score_readings(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     join = joined.split("Join Inner")[1].split("\n")[1]
     assert "prediction" in join and "ar16" not in join.split("AS prediction")[-1]
+
+
+def test_receipts_account_for_every_point_per_slice(spark, odd, scratch):
+    report = lambda root, out: sorted(map(tuple, streams.publish_receipts_report(spark, root, os.path.join(scratch, out)).collect()))
+    whole = report(odd, "whole")
+    refused = (F.size("tags") == 0) | F.col("timestamp").isNull() | (F.abs("value") == float("inf"))
+    points = spark.read.parquet(os.path.join(scratch, "whole", "points")).groupBy("slice").agg(F.count("*"), F.sum((~F.coalesce(refused, F.lit(False))).cast("long")), F.sum(F.coalesce(refused, F.lit(False)).cast("long")))
+    assert whole == sorted(map(tuple, points.collect())) and sum(r[3] for r in whole) > 0
+    assert report(in_files(spark, odd, scratch, "sensor_feed", 3), "parts") == whole
