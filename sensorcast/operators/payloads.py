@@ -31,19 +31,24 @@ def request_payloads(
     shard_ms: int = 60_000,
     order: tuple[str, ...] = ("timestamp", "metric", "value", "line_id"),
     within: tuple[str, ...] = (),
+    tasks: int | None = None,
 ) -> DataFrame:
     """(*within, shard, chunk, n_points, body) for points (metric, timestamp, value, tags, ...).
 
     ``body`` is a JSON array of point objects in rank order, or the bare
     object for a chunk of one. Every point lands in exactly one body. The
     rank window is per shard, which one sensor-minute bounds. Points that
-    differ in a column of ``within`` never share a body.
+    differ in a column of ``within`` never share a body. ``tasks`` fixes how many
+    tasks the bodies lie in, for senders that wait on replies; by default their
+    size decides.
     """
     shard = shard_of(F.col("tags").getItem("SENSOR"), F.col("timestamp"), shard_ms)
     w = Window.partitionBy(*within, "shard").orderBy(*[F.col(c).asc() for c in order])
+    sharded = points.withColumn("shard", shard)
+    if tasks:
+        sharded = sharded.repartition(tasks, *within, "shard")
     ranked = (
-        points.withColumn("shard", shard)
-        .withColumn("_rank", F.row_number().over(w))
+        sharded.withColumn("_rank", F.row_number().over(w))
         .select(
             *within,
             "shard",

@@ -73,7 +73,8 @@ def forecast_stream(
             if transport is not None and not runtime.is_complete(spark, runtime.batch_path(out_dir, "receipts", batch_id)):
                 stored = runtime.read_back(spark, runtime.batch_path(out_dir, "points", batch_id), pts.schema)
                 order = ("timestamp", "metric", "value", "topic", "partition", "offset")
-                bodies = payloads.request_payloads(stored, order=order, within=("slice",))
+                tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+                bodies = payloads.request_payloads(stored, order=order, within=("slice",), tasks=tasks)
                 routed = payloads.route_payloads(bodies, endpoints)
                 receipts = delivery.number_receipts(delivery.deliver(routed, transport), batch_id)
                 runtime.write_batch(receipts, out_dir, "receipts", batch_id)
