@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sensorcast.operators import decode, payloads, points, scoring, stats
 from sensorcast.plans.scoring import REGRESSION_V2, stored_model
+from sensorcast.session import run_dir
 from sensorcast.sources.tables import read_table
 from sensorcast.streaming.runtime import read_back
 from sensorcast.spec import DEFAULT_SPEC, SensorSpec
@@ -23,11 +26,22 @@ def observation_lines(spark: SparkSession, root: str) -> DataFrame:
     return out.select("sensor", "metric", "timestamp", "line")
 
 
-def write_observation_lines(spark: SparkSession, root: str, path: str) -> None:
-    """Write the lines as text files, one folder per metric (``metric=<name>``)."""
-    observation_lines(spark, root).select("metric", "line").write.mode("errorifexists").partitionBy(
-        "metric"
-    ).text(path)
+# Time, value and tags behind the metric name. A reading without a finite time has no time.
+LINE_PARTS = r"^\S+ (?:(-?\d+) )?\S+(?: SENSOR=(.*?))?(?: REGION=.*)?$"
+
+
+def write_observation_lines(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Write the lines as text files, one folder per metric (``metric=<name>``), and return them as read back.
+
+    Without ``path`` they go to a fresh folder under the session's checkpoint folder.
+    """
+    path = path or run_dir(spark, "observation-lines")
+    lines = observation_lines(spark, root)
+    lines.select("metric", "line").write.mode("errorifexists").partitionBy("metric").text(path)
+    part = lambda i: F.nullif(F.regexp_extract("line", LINE_PARTS, i), F.lit(""))
+    schema = T.StructType([T.StructField("line", T.StringType()), T.StructField("metric", T.StringType())])
+    stored = read_back(spark, path, schema, "text")
+    return stored.select(part(2).alias("sensor"), "metric", part(1).cast("bigint").alias("timestamp"), "line")
 
 
 def observation_json(spark: SparkSession, root: str) -> DataFrame:
@@ -53,8 +67,12 @@ def backfill_points(spark: SparkSession, root: str, model_id: int = REGRESSION_V
     return tagged.select("sensor", "metric", "timestamp", "value", "tags")
 
 
-def write_backfill_points(spark: SparkSession, root: str, path: str) -> DataFrame:
-    """Write the backfilled points partitioned by metric and return them as read back."""
+def write_backfill_points(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Write the backfilled points partitioned by metric and return them as read back.
+
+    Without ``path`` they go to a fresh folder under the session's checkpoint folder.
+    """
+    path = path or run_dir(spark, "backfill-points")
     table = backfill_points(spark, root)
     table.write.mode("errorifexists").partitionBy("metric").parquet(path)
     return read_back(spark, path, table.schema)

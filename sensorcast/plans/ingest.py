@@ -29,8 +29,9 @@ def feed_rejects(spark: SparkSession, root: str) -> DataFrame:
     return decode.feed_rejects(read_table(spark, root, "sensor_feed"))
 
 
-def quarantine_feed_rejects(spark: SparkSession, root: str, path: str) -> DataFrame:
-    """Write the undecodable records to a quarantine table at ``path`` and return it."""
+def quarantine_feed_rejects(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Write the undecodable records to a quarantine table at ``path``, or a fresh folder, and return it."""
+    path = path or run_dir(spark, "feed-rejects")
     rejects = decode.feed_rejects(read_table(spark, root, "sensor_feed"))
     rejects.write.mode("errorifexists").parquet(path)
     return read_back(spark, path, rejects.schema)
@@ -53,6 +54,12 @@ def quarantine_metric_lines(spark: SparkSession, root: str, path: str) -> DataFr
     return read_back(spark, path, rejects.schema)
 
 
+def load_metric_lines(spark: SparkSession, root: str, rejects: str | None = None) -> DataFrame:
+    """The points of the received lines; every line dropped on the way is kept in a table at ``rejects``."""
+    quarantine_metric_lines(spark, root, rejects or run_dir(spark, "metric-line-rejects"))
+    return decode_metric_lines(spark, root)
+
+
 def metric_line_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Malformed metric lines with the reason each fails."""
     return decode.metric_line_rejects(read_table(spark, root, "metric_lines"))

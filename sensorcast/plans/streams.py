@@ -60,6 +60,17 @@ def land_feed(
     return landing.landed(spark, out)
 
 
+def collect_labelled_drops(
+    spark: SparkSession, root: str, out_dir: str | None = None, checkpoint: str | None = None, trigger: str | None = None
+) -> DataFrame:
+    """Decode labelled lines from files as they appear in the landing folder, each file once, into one table."""
+    out, ckpt = _folders(spark, "labelled-drops", out_dir, checkpoint)
+    lines = sources.drop_files(spark, stream_path(table_path(root, "labelled_drops")), None)
+    examples = decode.decode_labelled(lines)
+    landing.append(examples, out, ckpt, trigger, block=True)
+    return runtime.read_back(spark, out, examples.schema)
+
+
 def forecast_stream(
     spark: SparkSession,
     root: str,

@@ -35,6 +35,12 @@ def land_feed(records: DataFrame, out_dir: str, checkpoint: str, trigger: str |
     return runtime.wait(runtime.with_trigger(writer, trigger).start(), block)
 
 
+def append(rows: DataFrame, out_dir: str, checkpoint: str, trigger: str | None = "5 seconds", block: bool = False):
+    """Append a stream's rows to a Parquet table, each exactly once whatever the restarts."""
+    writer = rows.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint)
+    return runtime.wait(runtime.with_trigger(writer, trigger).start(), block)
+
+
 def merge_readings(records: DataFrame, table_dir: str, checkpoint: str, trigger: str | None = "5 seconds", block: bool = False):
     """Merge each micro-batch of decoded readings into the current readings table.
 

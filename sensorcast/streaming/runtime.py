@@ -61,11 +61,11 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def read_back(spark: SparkSession, path: str, schema) -> DataFrame:
+def read_back(spark: SparkSession, path: str, schema, format: str = "parquet") -> DataFrame:
     """Read a table a job wrote, with its schema; empty when nothing was written."""
     if not exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    return spark.read.schema(schema).format(format).load(path).select(*schema.fieldNames())
 
 
 def batch_path(root: str, name: str, batch_id: int) -> str:

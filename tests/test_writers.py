@@ -5,7 +5,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from sensorcast.plans import export, history, ingest
+from sensorcast.plans import export, history, ingest, streams
+from sensorcast.sources.tables import read_table
 
 
 def test_training_table_partitioned_by_sensor(spark, sf0001, scratch):
@@ -27,9 +28,12 @@ def test_backfill_points_partitioned_by_metric(spark, sf0001, scratch):
     assert back.count() == export.backfill_points(spark, sf0001).count()
 
 
-def test_observation_lines_one_folder_per_metric(spark, sf0001, scratch):
+def test_observation_lines_one_folder_per_metric(spark, sf0001, odd, scratch):
     path = os.path.join(scratch, "lines")
     export.write_observation_lines(spark, sf0001, path)
+    stored, wanted = export.write_observation_lines(spark, odd), export.observation_lines(spark, odd)
+    assert stored.columns == wanted.columns
+    assert stored.count() == wanted.count() and stored.exceptAll(wanted).count() == 0
     folder = os.path.join(path, "metric=r1")
     lines = spark.read.text(folder)
     assert lines.count() == export.observation_lines(spark, sf0001).filter("metric = 'r1'").count()
@@ -44,3 +48,15 @@ def test_dedupe_and_quarantines(spark, sf0001, scratch):
     m = ingest.quarantine_metric_lines(spark, sf0001, os.path.join(scratch, "metric_rejects"))
     assert m.count() == ingest.metric_line_rejects(spark, sf0001).count()
     assert "line" in m.columns
+
+
+def test_jobs_keep_what_they_drop_or_pick_up(spark, odd, scratch):
+    rejects = os.path.join(scratch, "line_rejects")
+    points = ingest.load_metric_lines(spark, odd, rejects)
+    assert points.count() + spark.read.parquet(rejects).count() == read_table(spark, odd, "metric_lines").count()
+    out, ckpt = os.path.join(scratch, "examples"), os.path.join(scratch, "ckpt")
+    wanted = ingest.decode_labelled_drops(spark, odd)
+    for _ in range(2):  # the second run finds no new files
+        collected = streams.collect_labelled_drops(spark, odd, out, ckpt)
+        assert collected.columns == wanted.columns and collected.count() == wanted.count()
+        assert collected.exceptAll(wanted).count() == 0
