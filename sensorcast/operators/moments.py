@@ -5,7 +5,8 @@ to (count, mean vector, centred cross-product matrix) per group, and the
 partials of a group merge with the pairwise update of Chan et al. A
 group's rows never meet in one task, so a sensor holding a third of the
 table costs no more than any other; each group then carries only
-O(p^2) numbers into the solve.
+O(p^2) numbers into the solve. Partials are merged in two steps, so the
+last one sees a bounded number of them however many partitions there are.
 """
 
 from __future__ import annotations
@@ -15,8 +16,14 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Groups whose sums a task holds at once (21 KB each for 51 columns), and the
+# number of tasks that merge the partials of one group before the last step.
+HELD_GROUPS = 1000
+MERGERS = 64
+
 
 def _merge(a: tuple[int, np.ndarray, np.ndarray], b: tuple[int, np.ndarray, np.ndarray]):
     na, ma, sa = a
@@ -50,18 +57,28 @@ def moments_schema(keys: list[T.StructField]) -> T.StructType:
     )
 
 
+def _rows(acc: dict, keys: list[str]) -> pd.DataFrame:
+    rows = [(*key, n, mean.tolist(), m2.ravel().tolist()) for key, (n, mean, m2) in acc.items()]
+    return pd.DataFrame(rows, columns=[*keys, "n", "mean", "m2"])
+
+
 def partial_moments(df: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
     """Per partition and group: n, means and centred cross-products of ``columns``.
 
-    One output row per group present in a partition; ``m2`` is the p x p
-    matrix flattened row-major.
+    One output row per group present in a partition, or more where a
+    partition holds over ``HELD_GROUPS`` groups; ``m2`` is the p x p matrix
+    flattened row-major.
     """
+    held = HELD_GROUPS
     key_fields = [df.schema[k] for k in keys]
     schema = moments_schema(key_fields)
 
     def reduce_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc: dict[tuple, tuple[int, np.ndarray, np.ndarray]] = {}
         for pdf in batches:
+            if len(acc) > held:
+                yield _rows(acc, keys)
+                acc = {}
             if pdf.empty:
                 continue
             groups = pdf.groupby(keys, dropna=False, sort=False) if keys else [((), pdf)]
@@ -69,15 +86,35 @@ def partial_moments(df: DataFrame, keys: list[str], columns: list[str]) -> DataF
                 key = key if isinstance(key, tuple) else (key,)
                 block = _block_moments(part[columns].to_numpy(dtype=np.float64))
                 acc[key] = _merge(acc[key], block) if key in acc else block
-        rows = [
-            {**dict(zip(keys, key)), "n": n, "mean": mean.tolist(), "m2": m2.ravel().tolist()}
-            for key, (n, mean, m2) in acc.items()
-        ]
-        yield pd.DataFrame(rows, columns=[f.name for f in schema.fields])
+        yield _rows(acc, keys)
 
     return df.select(*keys, *columns).mapInPandas(reduce_partition, schema)
 
 
+def merged_moments(df: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """As :func:`partial_moments`, with at most about ``MERGERS`` rows per group.
+
+    The partials of a group go to up to ``MERGERS`` tasks, by the partition
+    they come from, and each task adds up what reaches it.
+    """
+    p, held = len(columns), HELD_GROUPS
+    partials = partial_moments(df, keys, columns)
+
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc: dict[tuple, tuple[int, np.ndarray, np.ndarray]] = {}
+        for pdf in batches:
+            if len(acc) > held:
+                yield _rows(acc, keys)
+                acc = {}
+            for *key, n, mean, m2 in pdf[[*keys, "n", "mean", "m2"]].itertuples(index=False, name=None):
+                part = int(n), np.asarray(mean, dtype=np.float64), np.asarray(m2, dtype=np.float64).reshape(p, p)
+                acc[tuple(key)] = _merge(acc[tuple(key)], part) if tuple(key) in acc else part
+        yield _rows(acc, keys)
+
+    from_part = F.pmod(F.spark_partition_id(), F.lit(MERGERS))
+    return partials.withColumn("from", from_part).repartition(*keys, "from").mapInPandas(merge, partials.schema)
+
+
 def merge_partials(pdf: pd.DataFrame, p: int) -> tuple[int, np.ndarray, np.ndarray]:
     """Merge the partial moments of one group (one row per partition)."""
     acc = (0, np.zeros(p), np.zeros((p, p)))

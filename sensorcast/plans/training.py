@@ -191,13 +191,13 @@ PER_SENSOR_SCHEMA = T.StructType(
 def fit_per_key(usable: DataFrame, spec: SensorSpec = DEFAULT_SPEC, min_rows: int = MIN_SENSOR_ROWS) -> DataFrame:
     """One elastic-net forecaster per series key, all in one job.
 
-    Partials of (features, label) moments are computed per partition and
-    merged per key; each key's solve then runs on a 51 x 51 matrix.
+    Moments of (features, label) are summed per partition and merged per key
+    in two steps; each key's solve then runs on a 51 x 51 matrix.
     """
     names = list(spec.features)
     cols = names + ["label"]
     p = len(cols)
-    partials = moments.partial_moments(usable, list(spec.keys), cols)
+    partials = moments.merged_moments(usable, list(spec.keys), cols)
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         n, mean, m2 = moments.merge_partials(pdf, p)
@@ -256,15 +256,6 @@ def retrain_from_feed(spark: SparkSession, root: str, model_base: str | None = N
     return model_coefficients(spark, model)
 
 
-def exact_fit_rmse(usable: DataFrame, spec: SensorSpec = DEFAULT_SPEC) -> float:
-    """In-sample RMSE of the exact elastic-net minimiser, from global moments."""
-    cols = list(spec.features) + ["label"]
-    pdf = moments.partial_moments(usable, [], cols).toPandas()
-    n, mean, m2 = moments.merge_partials(pdf, len(cols))
-    coef, b = moments.elastic_net_from_moments(n, mean, m2, REG_PARAM, L1_RATIO)
-    return moments.rmse_from_moments(n, mean, m2, coef, b)
-
-
 __all__ = [
     "train_forecaster",
     "train_classifier",

@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,6 +27,29 @@ def rmse_of(df, w, b):
     return scored.select(F.sqrt(F.avg((F.col("prediction") - F.col("label")) ** 2))).first()[0]
 
 
+def penalised_fit(x, y, loss_slope, curvature, reg=0.3, l1=0.8, steps=20_000):
+    """Elastic-net minimiser on standardised features by proximal gradient steps; (scores, weights).
+
+    ``loss_slope(score, y)`` is the derivative of a row's loss, ``curvature`` its upper bound.
+    """
+    spread = x.std(axis=0, ddof=1)
+    z = (x - x.mean(axis=0)) / np.where(spread > 0, spread, 1.0)
+    w, b, last, momentum = np.zeros(z.shape[1]), 0.0, np.zeros(z.shape[1]), 1.0
+    rate = 1 / (curvature * (np.linalg.eigvalsh(z.T @ z / len(z)).max() + 1) + reg * (1 - l1))
+    at = w
+    for _ in range(steps):
+        slope = loss_slope(z @ at + b, y) / len(z)
+        w = at - rate * (z.T @ slope + reg * (1 - l1) * at)
+        w = np.sign(w) * np.maximum(np.abs(w) - rate * reg * l1, 0)
+        b -= rate * slope.sum()
+        following = (1 + np.sqrt(1 + 4 * momentum**2)) / 2
+        at = w + (momentum - 1) / following * (w - last)
+        if np.abs(w - last).max() < 1e-10 and np.abs(slope.sum()) < 1e-8:
+            break
+        last, momentum = w, following
+    return z @ w + b, w
+
+
 def test_one_feature_closed_form():
     rng = np.random.default_rng(3)
     x = rng.normal(5, 2, 400)
@@ -47,7 +71,11 @@ def test_forecaster_meets_acceptance(spark, usable):
     model = training.fit_forecaster(usable)
     lr = model.stages[-1]
     got = rmse_of(usable, lr.coefficients.toArray(), lr.intercept)
-    exact = training.exact_fit_rmse(usable)
+    rows = usable.select(*DEFAULT_SPEC.features, "label").toPandas().to_numpy(float)
+    x, y = rows[:, :-1], rows[:, -1]
+    scale = y.std(ddof=1)  # the penalty applies to the label in units of its deviation
+    scores, _ = penalised_fit(x, (y - y.mean()) / scale, lambda s, t: s - t, 1.0, reg=0.3 / scale)
+    exact = np.sqrt(np.mean((scores * scale + y.mean() - y) ** 2))
     persistence = usable.select(F.sqrt(F.avg((F.col("ethylene") - F.col("label")) ** 2))).first()[0]
     assert got <= 1.02 * exact
     assert got < persistence
@@ -62,7 +90,12 @@ def test_classifier_meets_acceptance(spark, usable):
     share = usable.select(F.avg(F.col("labelC").cast("double"))).first()[0]
     auc = BinaryClassificationEvaluator(labelCol="labelC", rawPredictionCol="rawPrediction").evaluate(out)
     assert acc >= max(share, 1 - share)
-    assert auc > 0.9
+    rows = usable.select(*DEFAULT_SPEC.features, F.col("labelC").cast("double")).toPandas().to_numpy(float)
+    x, y = rows[:, :-1], rows[:, -1]
+    scores, _ = penalised_fit(x, y, lambda s, t: 1 / (1 + np.exp(-s)) - t, 0.25)
+    ranks = pd.Series(scores).rank().to_numpy()
+    exact = (ranks[y == 1].sum() - (y == 1).sum() * ((y == 1).sum() + 1) / 2) / ((y == 1).sum() * (y == 0).sum())
+    assert auc >= 0.98 * exact
 
 
 def test_per_sensor_fits_are_exact(spark, usable):
@@ -87,6 +120,25 @@ def test_moments_do_not_depend_on_partitioning(spark, usable):
     np.testing.assert_allclose(a[2], b[2], rtol=1e-6, atol=1e-3)
 
 
+def test_many_groups_and_partitions_merge_exactly(spark, monkeypatch):
+    monkeypatch.setattr(moments, "HELD_GROUPS", 3)
+    monkeypatch.setattr(moments, "MERGERS", 4)
+    data = spark.range(3000).selectExpr("CAST(id % 11 AS string) AS k", "CAST(id AS double) AS x", "CAST(id * id % 97 AS double) AS y")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    try:
+        merged = moments.merged_moments(data.repartition(40), ["k"], ["x", "y"]).toPandas()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    local = data.toPandas()
+    for k, part in merged.groupby("k"):
+        n, mean, m2 = moments.merge_partials(part, 2)
+        want = local[local.k == k][["x", "y"]].to_numpy()
+        assert n == len(want)
+        np.testing.assert_allclose(mean, want.mean(axis=0))
+        np.testing.assert_allclose(m2, np.cov(want.T) * (n - 1), rtol=1e-9, atol=1e-6)
+    assert set(merged.k) == set(local.k)
+
+
 def test_online_steps_match_the_recurrence():
     x = np.array([[1.0, 0.0], [0.0, 1.0], [1.0, 1.0]])
     y = np.array([1.0, 2.0, 3.0])
