@@ -61,6 +61,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job wrote itself."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def read_back(spark: SparkSession, path: str, schema, format: str = "parquet") -> DataFrame:
     """Read a table a job wrote, with its schema; empty when nothing was written."""
     if not exists(spark, path):
