@@ -58,8 +58,9 @@ def compare_models(scored: DataFrame, spec: SensorSpec = DEFAULT_SPEC) -> DataFr
     return out.withColumn("better", better.cast("int"))
 
 
-# Probability blocks the ordered negative counts are split into.
-AUC_BLOCKS = 4096
+# Probability blocks the ordered negative counts are split into. Scores gather
+# near 0 and 1, so blocks are narrow; a sensor's totals of them still fit one task.
+AUC_BLOCKS = 1 << 22
 
 
 def classifier_metrics(classified: DataFrame, spec: SensorSpec = DEFAULT_SPEC, blocks: int = AUC_BLOCKS) -> DataFrame:
