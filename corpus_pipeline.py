@@ -16,7 +16,7 @@ from sensorcast.session import run_dir
 
 def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop texts that shout, repeat themselves, insult or are full of symbols."""
-    return quality.keep_good(docs)
+    return quality.keep_good(docs, lang_col="lang", labelled=jobs.toxic_examples(docs, jobs.read(spark, root, "labels")))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -74,10 +74,18 @@ def judged_urls(spark: SparkSession, root: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Per document, the probability that it is good, and whether to keep it."""
-    scored = quality.score_quality(read(spark, root, "documents").select("doc_id", "text"))
+    docs = read(spark, root, "documents").select("doc_id", "lang", "text")
+    scored = quality.score_quality(docs, lang_col="lang", labelled=toxic_examples(docs, read(spark, root, "labels")))
     return scored.select("doc_id", "quality", (F.col("quality") >= 0.5).alias("keep"))
 
 
+def toxic_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """About ``quality.LABELLED_ROWS`` labelled documents, chosen by the hash of their id, with ``toxic`` as a boolean."""
+    one_in = max(1, labels.count() // quality.LABELLED_ROWS)
+    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0).select("doc_id", (F.col("toxic") == 1).alias("toxic"))
+    return docs.select("doc_id", "lang", "text").join(F.broadcast(chosen.limit(2 * quality.LABELLED_ROWS)), "doc_id")
+
+
 def scored_texts(spark: SparkSession, root: str) -> DataFrame:
     """Per document, its log10 probability under a word-count model and under an attention model."""
     return lm_score.score_texts(read(spark, root, "documents").select("doc_id", "text"))

@@ -1,6 +1,7 @@
-"""Quality classifier learned without labels from heuristics that overlap.
+"""Quality classifier learned from heuristics that overlap.
 
-Each heuristic looks at one measure of a text and votes "poor", votes "good" or
+One heuristic looks for words that are typical of toxic texts in a language; it learns
+them from labelled texts, if there are any. The rest needs no labels. Each heuristic looks at one measure of a text and votes "poor", votes "good" or
 abstains. Over the counts of all vote patterns in the corpus, expectation-maximisation
 estimates how each heuristic votes on poor and on good texts, and so how likely a
 pattern is to mean poor. These probabilities label a bounded sample on which a
@@ -14,15 +15,21 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorcast.llm.linear import BITS, LinearModel, fit_linear, gram_shares
-from sensorcast.llm.tables import fresh_name
+from sensorcast.llm.tables import fresh_name, stored
 from sensorcast.llm.words import ALNUM, SPACE, VISIBLE, lanes, pieces, raw_bytes, split_words
 from sensorcast.session import ship_package
 
 SAMPLE_ROWS = 4000  # texts the linear model is trained on
+LABELLED_ROWS = 20_000  # labelled texts from which the beginnings of toxic words are learned
+START = 6  # bytes of a word's beginning, with the space after a shorter word
+TYPICAL = 0.01  # share of a text's words from which a beginning counts as frequent there
+TIMES = 10  # as frequent in toxic texts as in others, at least
+SURE = 20.0  # log-likelihood ratio that rules out chance
 ABSTAIN, POOR, GOOD = 0, 1, 2
 INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
 
@@ -43,7 +50,8 @@ LABELLERS = (
     Labeller("repeats", 0.2, POOR),  # words equal to the word before
     Labeller("echoes", 0.35, POOR),  # words equal to one of the three before
     Labeller("insults", 1e-9, POOR),  # of the words
-    Labeller("plain", 0.97, GOOD),  # letters, digits and common punctuation among what is not white space; 0 with insults
+    Labeller("toxic_starts", TYPICAL, POOR),  # words that begin as toxic texts of the language do
+    Labeller("plain", 0.97, GOOD),  # letters, digits and common punctuation among what is not white space; 0 with insults or toxic beginnings
 )
 MEASURES = tuple(x.measure for x in LABELLERS)
 
@@ -67,9 +75,72 @@ def _word_keys(flat: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarr
 _INSULT_KEYS = _word_keys(*split_words(pa.array([" ".join(INSULTS)], pa.large_string()), ALNUM)[:2])[1]
 
 
-def measure(texts: pa.Array) -> np.ndarray:
+class ToxicStarts(NamedTuple):
+    """Beginnings of words that are typical of toxic texts, each with the number of its language in the upper 16 bits."""
+
+    languages: list[str]
+    keys: np.ndarray
+
+    def numbers(self, languages: pa.Array) -> np.ndarray:
+        """Number of each text's language; one without beginnings has the number after the last."""
+        found = pc.index_in(pc.fill_null(languages.cast(pa.string()), ""), value_set=pa.array(self.languages, pa.string()))
+        return found.fill_null(len(self.languages)).to_numpy().astype(np.uint64)
+
+
+NO_STARTS = ToxicStarts([], np.zeros(0, np.uint64))
+
+
+def word_starts(flat: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The first ``START`` bytes of each word as a number."""
+    begins = np.concatenate([[0], ends[:-1] + 1]).astype(np.int64) if len(ends) else ends
+    size = np.minimum(ends - begins + 1, START).astype(np.uint64)
+    return lanes(flat)[begins] & ((np.uint64(1) << size * np.uint64(8)) - np.uint64(1))
+
+
+def frequent_starts(texts: pa.Array) -> pa.Array:
+    """For each text, the beginnings of at least ``TYPICAL`` of its words."""
+    parts = [pa.array([], pa.list_(pa.int64()))]
+    for piece in pieces(texts):
+        flat, ends, first = split_words(piece, ALNUM)
+        starts, codes = np.unique(word_starts(flat, ends), return_inverse=True)
+        text = np.repeat(np.arange(len(piece)), np.diff(first))
+        pair, n = np.unique(text * len(starts) + codes, return_counts=True)
+        text, code = np.divmod(pair, max(len(starts), 1))
+        often = n >= TYPICAL * np.diff(first)[text]
+        offsets = np.searchsorted(text[often], np.arange(len(piece) + 1)).astype(np.int32)
+        parts.append(pa.ListArray.from_arrays(offsets, pa.array(starts[code[often]].astype(np.int64))))
+    return pa.concat_arrays(parts)
+
+
+def learn_toxic_starts(labelled: DataFrame) -> ToxicStarts:
+    """Beginnings of words that are over-represented in toxic texts, by language.
+
+    ``labelled`` has ``lang``, ``text`` and ``toxic`` (boolean). A beginning counts once
+    for each text in which it is frequent.
+    """
+    ship_package(labelled.sparkSession)
+    starts = F.arrow_udf(frequent_starts, returnType="array<bigint>")
+    rows = labelled.select(F.coalesce("lang", F.lit("")).alias("lang"), F.col("toxic").cast("long").alias("toxic"), starts(F.col("text")).alias("starts"))
+    rows = stored(rows.where("toxic is not null"))
+    sizes = rows.groupBy("lang").agg(F.sum("toxic").alias("all_toxic"), F.sum(1 - F.col("toxic")).alias("all_other"))
+    found = rows.select("lang", "toxic", F.explode("starts").alias("start")).groupBy("lang", "start")
+    found = found.agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("other")).join(F.broadcast(sizes), "lang")
+    found = found.where(F.col("toxic") * (F.col("all_other") + 1) >= TIMES * (F.col("other") + 1) * F.col("all_toxic")).toPandas()
+    a, b, all_a, all_b = (found[c].to_numpy(float) for c in ("toxic", "other", "all_toxic", "all_other"))
+    share = (a + b) / (all_a + all_b)
+    part = lambda seen, expected: seen * np.log(np.maximum(seen, 1e-9) / np.maximum(expected, 1e-9))
+    ratio = 2 * (part(a, all_a * share) + part(b, all_b * share) + part(all_a - a, all_a * (1 - share)) + part(all_b - b, all_b * (1 - share)))
+    found = found[ratio >= SURE]
+    languages = sorted(set(found["lang"]))
+    number = np.array([languages.index(x) for x in found["lang"]], np.uint64)
+    return ToxicStarts(languages, found["start"].to_numpy(np.int64).astype(np.uint64) | number << np.uint64(8 * START))
+
+
+def measure(texts: pa.Array, languages: pa.Array | None = None, toxic: ToxicStarts = NO_STARTS) -> np.ndarray:
     """The measures of each text, in the order of ``MEASURES``; zero for empty texts."""
     out = [np.zeros((0, len(MEASURES)))]
+    numbers = toxic.numbers(languages) if languages is not None else np.zeros(len(texts), np.uint64)
+    done = 0
     for piece in pieces(texts):
         data, offsets = raw_bytes(piece)
         per_text = lambda flags, at: np.diff(np.concatenate([[0], np.cumsum(flags)])[at])
@@ -86,6 +157,10 @@ def measure(texts: pa.Array) -> np.ndarray:
         solid = np.add.reduceat(inner, begins, dtype=np.int64) if len(begins) else begins
         words, word_ends, word_first = split_words(piece, ALNUM)
         insult = np.isin(_word_keys(words, word_ends)[1], _INSULT_KEYS)
+        number = np.repeat(numbers[done : done + len(piece)], np.diff(word_first))
+        done += len(piece)
+        typical = np.isin(word_starts(words, word_ends) | number << np.uint64(8 * START), toxic.keys)
+        toxic_share = share(per_text(typical, word_first), np.diff(word_first))
         out.append(
             np.stack(
                 [
@@ -96,7 +171,8 @@ def measure(texts: pa.Array) -> np.ndarray:
                     share(per_text(same[0], first), n_words),
                     share(per_text(same.any(axis=0), first), n_words),
                     share(per_text(insult, word_first), np.diff(word_first)),
-                    share(per_text(_PLAIN[data], offsets), filled) * (per_text(insult, word_first) == 0),
+                    toxic_share,
+                    share(per_text(_PLAIN[data], offsets), filled) * (per_text(insult, word_first) == 0) * (toxic_share < TYPICAL),
                 ],
                 axis=1,
             )
@@ -139,59 +215,82 @@ def _features(measures: np.ndarray) -> np.ndarray:
     return (cast_votes(measures) != ABSTAIN).astype(float)
 
 
-def fit_quality_model(docs: DataFrame, text_col: str = "text", sample_rows: int = SAMPLE_ROWS) -> LinearModel | None:
-    """The linear model for a corpus, or None if it has no documents.
+class QualityModel(NamedTuple):
+    linear: LinearModel
+    toxic: ToxicStarts
+
+
+def _language(lang_col: str | None) -> Column:
+    return F.col(lang_col) if lang_col else F.lit("")
+
+
+def fit_quality_model(
+    docs: DataFrame, text_col: str = "text", sample_rows: int = SAMPLE_ROWS, lang_col: str | None = None, labelled: DataFrame | None = None
+) -> QualityModel | None:
+    """The model for a corpus, or None if it has no documents.
 
-    Votes are counted over all documents. About ``sample_rows`` of them, chosen by the
+    ``labelled`` teaches how toxic words begin (see ``learn_toxic_starts``). Votes are counted over all documents. About ``sample_rows`` of them, chosen by the
     hash of their text, train the linear model.
     """
     ship_package(docs.sparkSession)
     n_votes = 3 ** np.arange(len(LABELLERS))
+    toxic = learn_toxic_starts(labelled) if labelled is not None else NO_STARTS
 
     @F.arrow_udf(returnType="int")
-    def pattern(texts: pa.Array) -> pa.Array:
-        return pa.array((cast_votes(measure(texts)) @ n_votes).astype(np.int32))
+    def pattern(texts: pa.Array, languages: pa.Array) -> pa.Array:
+        return pa.array((cast_votes(measure(texts, languages, toxic)) @ n_votes).astype(np.int32))
 
     @F.arrow_udf(returnType="struct<shares: binary, measures: binary>")
-    def example(texts: pa.Array) -> pa.Array:
-        columns = [pa.array([row.tobytes() for row in x], pa.binary()) for x in (gram_shares(texts), measure(texts))]
+    def example(texts: pa.Array, languages: pa.Array) -> pa.Array:
+        columns = [pa.array([row.tobytes() for row in x], pa.binary()) for x in (gram_shares(texts), measure(texts, languages, toxic))]
         return pa.StructArray.from_arrays(columns, ["shares", "measures"])
 
-    text = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    counts = text.groupBy(pattern(F.col("text")).alias("pattern")).count().toPandas()  # one row per pattern, at most 3^8
+    text = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), _language(lang_col).alias("lang"))
+    counts = text.groupBy(pattern("text", "lang").alias("pattern")).count().toPandas()  # one row per pattern, at most 3^9
     if not len(counts):
         return None
     model = fit_label_model(counts["pattern"].to_numpy()[:, None] // n_votes % 3, counts["count"].to_numpy(float))
     one_in = max(1, int(counts["count"].sum()) // sample_rows)
     sample = text.where(F.pmod(F.xxhash64("text"), F.lit(one_in)) == 0) if one_in > 1 else text
     # A text that a large part of the corpus repeats is one example.
-    rows = sample.distinct().limit(2 * sample_rows).select(example(F.col("text")).alias("x")).select("x.*").collect()
+    rows = sample.distinct().limit(2 * sample_rows).select(example("text", "lang").alias("x")).select("x.*").collect()
     if not rows:
-        rows = text.limit(1).select(example(F.col("text")).alias("x")).select("x.*").collect()
+        rows = text.limit(1).select(example("text", "lang").alias("x")).select("x.*").collect()
     shares = np.frombuffer(b"".join(r.shares for r in rows), np.float32).reshape(-1, 1 << BITS)
     measures = np.frombuffer(b"".join(r.measures for r in rows)).reshape(-1, len(MEASURES))
     poor = model.poor(cast_votes(measures))
-    return fit_linear(shares, np.stack([1 - poor, poor], axis=1), _features(measures))
+    return QualityModel(fit_linear(shares, np.stack([1 - poor, poor], axis=1), _features(measures)), toxic)
 
 
-def score_quality(docs: DataFrame, text_col: str = "text", into: str = "quality", model: LinearModel | None = None) -> DataFrame:
+def score_quality(
+    docs: DataFrame,
+    text_col: str = "text",
+    into: str = "quality",
+    model: QualityModel | None = None,
+    lang_col: str | None = None,
+    labelled: DataFrame | None = None,
+) -> DataFrame:
     """Add the probability that a text is good, as ``into``.
 
     Texts are poor if they shout, are full of symbols, repeat themselves or insult. Null
     texts count as empty. Other columns stay, except one already named ``into``. Without
-    a ``model``, one is fitted to these documents first.
+    a ``model``, one is fitted to these documents first. Insults outside a short English
+    list are known only from ``labelled`` texts (``lang``, ``text``, ``toxic``).
     """
-    model = model or fit_quality_model(docs, text_col)
+    model = model or fit_quality_model(docs, text_col, lang_col=lang_col, labelled=labelled)
     shared = docs.sparkSession.sparkContext.broadcast(model)  # a few thousand weights
 
     @F.arrow_udf(returnType="double")
-    def good(texts: pa.Array) -> pa.Array:
-        return pa.array(shared.value.posteriors(texts, _features(measure(texts)))[:, 0])
+    def good(texts: pa.Array, languages: pa.Array) -> pa.Array:
+        linear, toxic = shared.value
+        return pa.array(linear.posteriors(texts, _features(measure(texts, languages, toxic)))[:, 0])
 
-    return docs.withColumn(into, good.asNondeterministic()(F.col(text_col)))
+    return docs.withColumn(into, good.asNondeterministic()(F.col(text_col), _language(lang_col)))
 
 
-def keep_good(docs: DataFrame, text_col: str = "text", least: float = 0.5) -> DataFrame:
+def keep_good(
+    docs: DataFrame, text_col: str = "text", least: float = 0.5, lang_col: str | None = None, labelled: DataFrame | None = None
+) -> DataFrame:
     """The documents that are good with a probability of at least ``least``; columns stay."""
     name = fresh_name(docs, "quality")
-    return score_quality(docs, text_col, into=name).where(F.col(name) >= least).drop(name)
+    return score_quality(docs, text_col, into=name, lang_col=lang_col, labelled=labelled).where(F.col(name) >= least).drop(name)
