@@ -9,8 +9,8 @@ pattern of text slots, repeated groups and optional groups:
 * what only some pages have becomes optional.
 
 Texts that never vary although the pages do belong to the template. Slots inside
-navigation, advertising and the like, and repeated groups of bare links, are not
-main text either.
+navigation, advertising and the like, and repeated groups of bare links outside
+articles, are not main text either.
 """
 
 from __future__ import annotations
@@ -205,7 +205,7 @@ class Wrapper:
         """Whether main text lies in an article element; template texts; names of menu items."""
         names = [n for item in self.pattern for n in ([item[0]] if isinstance(item[0], str) else item[0])]
         template = {(i[0], i[3]) for i in self.pattern if isinstance(i[0], str) and i[3] is not None and not i[2]} if len(self.pages) >= TEMPLATE_PAGES else set()
-        menus = {n for item in self.pattern if item[1] for n in ([item[0]] if isinstance(item[0], str) else item[0]) if n.endswith("/a")}
+        menus = {n for item in self.pattern if item[1] for n in ([item[0]] if isinstance(item[0], str) else item[0]) if n.endswith("/a") and not _in_article(n)}
         return any(_in_article(n) and is_main(n) for n in names), template, menus
 
 

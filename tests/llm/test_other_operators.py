@@ -80,6 +80,13 @@ def test_main_text_of_pages_from_one_template(spark):
     assert wrappers.extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_links_in_an_article_are_no_menu(spark):
+    page = "<div><p><a href=/>Home</a><p><a href=/b>B</a></div><article><p>Text {i}<p><a href=/1>Source {i}</a><p><a href=/2>Paper {i}</a></article>"
+    pages = spark.createDataFrame([("http://a.org/", page.replace("{i}", str(i))) for i in range(3)], "url string, html string")
+    got = sorted(r.main_text for r in wrappers.extract_main_text(pages).collect())
+    assert got == [f"Text {i}\nSource {i}\nPaper {i}" for i in range(3)]
+
+
 def test_patterns_fold_repeats_and_mark_what_is_optional():
     page = lambda *names: wrappers.page_pattern([(n, n) for n in names])
     assert [x[:2] for x in page("h", "a", "b", "a", "b", "p", "p")] == [["h", False], [["a", "b"], True], ["p", True]]
