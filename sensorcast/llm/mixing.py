@@ -81,12 +81,14 @@ def mix_to_targets(
     text_col: str = "text",
     domain_col: str = "domain",
     into: str = "mix",
+    id_col: str = "doc_id",
 ) -> DataFrame:
     """Add a struct column: ``tokens``, ``domains`` (probabilities, in the order of ``targets``), ``rate`` and ``copies``.
 
     ``targets`` gives each domain's weight in the mix; the mix has as many tokens as the
     corpus. ``rate`` is the number of copies to expect of a document, and ``copies`` rounds
-    it up or down by a hash of the text, so that sums keep their expectation. Every
+    it up or down by a hash of id and text, so that sums keep their expectation even if
+    many documents have the same text. Rows without an id draw by their place in the input. Every
     document stays, once, with its columns, except one already named ``into``. Null texts
     are empty and have no tokens. ``labelled`` has text and domain; rows with another
     domain, or none, are ignored, and without any row all domains are equally likely.
@@ -115,7 +117,8 @@ def mix_to_targets(
 
     mix = F.col(into)
     with_rate = judged.withColumn(into, F.struct(mix.tokens.alias("tokens"), mix.domains.alias("domains"), rate(mix.domains).alias("rate")))
-    draw = F.pmod(F.xxhash64(F.lit("copies"), F.col(text_col)), F.lit(1 << 30)) / (1 << 30)
+    by_hash = F.pmod(F.xxhash64(F.lit("copies"), F.col(id_col), F.col(text_col)), F.lit(1 << 30)) / (1 << 30)
+    draw = F.when(F.col(id_col).isNull(), F.rand(0)).otherwise(by_hash)
     return with_rate.withColumn(into, mix.withField("copies", F.floor(mix.rate + draw)))
 
 
