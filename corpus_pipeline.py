@@ -2,15 +2,15 @@
 
 ``STAGES`` lists the steps in order. Each takes (spark, docs, root), where docs is
 what the step before kept and root is the folder of the tables. All but the last
-return the columns of the documents table; the last adds ``mix`` with each
-document's rate.
+return the columns of the documents table; the last repeats or leaves out documents
+to meet the target weights, and adds ``mix`` with each document's rate.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorcast.llm import decontaminate, jobs, line_dedup, quality, simhash
+from sensorcast.llm import decontaminate, jobs, line_dedup, mixing, quality, simhash
 from sensorcast.session import run_dir
 
 
@@ -35,8 +35,8 @@ def without_benchmark_text(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 
 def mixed_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Add the rates at which documents make up a mix with the target weights."""
-    return jobs.mix_languages(docs, jobs.read(spark, root, "labels"))
+    """Write each document as often as a mix with the target weights needs it."""
+    return mixing.repeat_by_copies(jobs.mix_languages(docs, jobs.read(spark, root, "labels")))
 
 
 STAGES = [

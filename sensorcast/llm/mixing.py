@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorcast.llm.linear import BITS, LinearModel, fit_linear, gram_shares
-from sensorcast.llm.tables import stored
+from sensorcast.llm.tables import fresh_name, stored
 from sensorcast.llm.words import VISIBLE, pieces, split_words
 from sensorcast.session import ship_package
 
@@ -122,6 +122,12 @@ def mix_to_targets(
     return with_rate.withColumn(into, mix.withField("copies", F.floor(mix.rate + draw)))
 
 
+def repeat_by_copies(mixed: DataFrame, into: str = "mix") -> DataFrame:
+    """Each document as many times as its ``copies`` say, so none of those with 0; columns stay."""
+    name = fresh_name(mixed, "copy")
+    return mixed.withColumn(name, F.explode(F.array_repeat(F.lit(True), F.col(into).copies.cast("int")))).drop(name)
+
+
 def _fit_rates(small: DataFrame, goal: np.ndarray, total: int) -> Rates:
     k = len(goal)
 
