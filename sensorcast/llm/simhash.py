@@ -140,6 +140,14 @@ def _links(rows: np.ndarray, new: np.ndarray, max_bits: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
 
 
+def _fingerprint(shingle: int):
+    @F.arrow_udf(returnType="bigint")
+    def fingerprint(texts: pa.Array) -> pa.Array:
+        return pa.array(fingerprints(texts, shingle).view(np.int64))
+
+    return fingerprint
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE, max_bits: int = MAX_BITS
 ) -> DataFrame:
@@ -157,12 +165,7 @@ def near_duplicates(
     if max_bits > MAX_BITS:
         raise ValueError(f"keys cover up to {MAX_BITS} differing bits, not {max_bits}")
     ship_package(docs.sparkSession)
-
-    @F.arrow_udf(returnType="bigint")
-    def fingerprint(texts: pa.Array) -> pa.Array:
-        return pa.array(fingerprints(texts, shingle).view(np.int64))
-
-    prints = stored(docs.select(F.col(id_col).cast("long").alias("id"), fingerprint(F.col(text_col)).alias("print")))
+    prints = stored(docs.select(F.col(id_col).cast("long").alias("id"), _fingerprint(shingle)(F.col(text_col)).alias("print")))
     nodes = stored(prints.groupBy("print").agg(F.min("id").alias("node")))
     keyed = nodes.where("node is not null").mapInArrow(_emit_keys, "key bigint, print bigint, node bigint")
     links = stored(_link_groups(keyed, max_bits).distinct())
@@ -192,10 +195,16 @@ def _link_groups(keyed: DataFrame, max_bits: int) -> DataFrame:
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One document of each group of near-duplicates, that with the smallest id; columns stay.
 
-    Rows that share that id are one document: one of them stays. So does one row
-    without an id if no document of its group has one.
+    Rows that share that id are one document: one of them stays. Rows without an id
+    go if a document with one has their fingerprint; otherwise one row of each
+    fingerprint stays.
     """
     found = near_duplicates(docs, id_col, text_col)
     name = fresh_name(docs, "keeper")
-    keepers = stored(found.select(F.col("component_id").alias(name)).distinct())
-    return docs.join(keepers, docs[id_col].eqNullSafe(keepers[name]), "left_semi").dropDuplicates([id_col])
+    keepers = stored(found.where("component_id is not null").select(F.col("component_id").alias(name)).distinct())
+    kept = docs.join(keepers, docs[id_col] == keepers[name], "left_semi").dropDuplicates([id_col])
+    nameless = stored(found.where("component_id is null").select(F.col("fingerprint").alias(name)).distinct())
+    if nameless.isEmpty():
+        return kept
+    rows = docs.where(F.col(id_col).isNull()).withColumn(name, _fingerprint(SHINGLE)(F.col(text_col)))
+    return kept.union(rows.join(nameless, name, "left_semi").dropDuplicates([name]).select(*docs.columns))
