@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorcast.llm import chat, decontaminate, line_dedup, lm_score, mixing, quality, simhash, top_k, url_filter, wrappers
+from sensorcast.llm import chat, decontaminate, filter_audit, line_dedup, lm_score, mixing, quality, simhash, top_k, url_filter, wrappers
 
 # Weights of languages in the training mix.
 LANGUAGE_TARGETS = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
@@ -117,3 +117,12 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Per page, its main text and the text's length."""
     found = wrappers.extract_main_text(read(spark, root, "pages"), into="text")
     return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """Per language, order of five cleaning filters and step, what the step removes and what of it is good or toxic."""
+    labels = read(spark, root, "labels").groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    docs = read(spark, root, "documents").select("doc_id", "lang", "text")
+    checked = filter_audit.failed_checks(docs, into="failed").join(labels, "doc_id", "left")
+    filters = dict(zip("ABCDE", (F.col("failed")[c] for c in ("short", "repetitive", "shouting", "symbols", "copy"))))
+    return filter_audit.audit_filters(checked, filters, F.col("lang"), {"good": F.col("good"), "toxic": F.col("toxic")})
