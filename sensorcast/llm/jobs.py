@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorcast.llm import chat, decontaminate, filter_audit, line_dedup, lm_score, mixing, quality, simhash, top_k, url_filter, wrappers
+from sensorcast.llm import chat, decontaminate, filter_audit, line_dedup, lm_score, mixing, quality, simhash, token_alignment, top_k, url_filter, wrappers
 
 # Weights of languages in the training mix.
 LANGUAGE_TARGETS = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
@@ -119,6 +119,13 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
 
 
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, how the tokens of two vocabularies cover its text, with a digest of the groups."""
+    aligned = token_alignment.align_tokens(read(spark, root, "documents").select("doc_id", "text"))
+    digest = F.when(F.col("groups") == "", "").otherwise(_sha256(F.col("groups")))
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
 def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
     """Per language, order of five cleaning filters and step, what the step removes and what of it is good or toxic."""
     labels = read(spark, root, "labels").groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
