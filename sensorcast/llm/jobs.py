@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorcast.llm import chat, decontaminate, filter_audit, line_dedup, lm_score, mixing, quality, simhash, token_alignment, top_k, url_filter, wrappers
+from sensorcast.llm import chat, decontaminate, filter_audit, line_dedup, lm_score, mixing, quality, shingle_join, simhash, token_alignment, top_k, url_filter, wrappers
 
 # Weights of languages in the training mix.
 LANGUAGE_TARGETS = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
@@ -133,3 +133,8 @@ def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
     checked = filter_audit.failed_checks(docs, into="failed").join(labels, "doc_id", "left")
     filters = dict(zip("ABCDE", (F.col("failed")[c] for c in ("short", "repetitive", "shouting", "symbols", "copy"))))
     return filter_audit.audit_filters(checked, filters, F.col("lang"), {"good": F.col("good"), "toxic": F.col("toxic")})
+
+
+def overlapping_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, its number of different shingles and its group of documents that share nine in ten."""
+    return shingle_join.overlapping_documents(read(spark, root, "documents").select("doc_id", "text"))
