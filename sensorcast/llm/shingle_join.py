@@ -1,8 +1,8 @@
 """Documents whose sets of word shingles overlap by at least a given share, found exactly.
 
 Sets are compared only with sets of nearly their size, so they are dealt into bands of
-sizes, and each set is indexed in its own band and the next larger one. Two linked sets
-of a band differ in at most H shingles. A band cuts the universe of shingles into
+sizes, and each set is indexed in its own band and, if its size is near, in the next
+larger one. Two linked sets of a band differ in at most H shingles. A band cuts the universe of shingles into
 segments by hash, and each segment is given 1 or 2, so that the numbers add up to H + 1.
 If every segment differed in at least as many shingles as it is given, there would be
 more than H differences. So two linked sets have a segment given 1 in which they agree,
@@ -16,6 +16,7 @@ Documents that share a key are candidates; their whole sets decide.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cache, reduce
 
 import numpy as np
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorcast.llm.components import component_labels
-from sensorcast.llm.tables import stored
+from sensorcast.llm.tables import stored, written
 from sensorcast.llm.words import VISIBLE, pieces, split_words
 from sensorcast.session import ship_package
 
@@ -33,6 +34,7 @@ SHINGLE = 3
 PERCENT = 90  # least share of two sets' union that both hold
 PIECE_BYTES = 1 << 20  # of text hashed at a time
 SKETCH_BITS = 256
+BAND_STEPS = 3  # times that the size of linked sets can grow within a band
 # The cost of an index: documents that share passages, and the share of their text in them.
 SHARERS, SHARED = 1000, 0.5
 # Pairs per row of the index that are compared outright. Above this, groups are first linked through single members.
@@ -42,13 +44,16 @@ MAX_TURNS = 8
 
 @cache
 def bands(percent: int, most: int) -> np.ndarray:
-    """Bands of sizes up to ``most``: (first size, segments, segments given 2); no segments if linked sets are equal.
+    """Bands of sizes up to ``most``: (first size, segments, segments given 2, least size that can be linked to the band).
 
-    A set linked to one of a band has a size of that band or of the one before or after it.
+    There are no segments where only equal sets are linked. A set linked to one of a band
+    has a size of that band or of the one before or after it.
     """
     first, out = 1, []
     while True:
-        next_first = max(first + 1, 100 * (first - 1) // percent + 1)
+        next_first = first
+        for _ in range(BAND_STEPS):
+            next_first = max(next_first + 1, 100 * (next_first - 1) // percent + 1)
         apart = 2 * (next_first - 1) * (100 - percent) // (100 + percent)
 
         twos = np.arange((apart + 1) // 2 + 1)
@@ -56,7 +61,8 @@ def bands(percent: int, most: int) -> np.ndarray:
         part = (next_first - 1) / segments  # shingles in a segment
         chance = (segments - twos) * SHARED**part + twos * part * SHARED ** np.maximum(part - 1, 0)
         best = int(np.argmin(segments + twos * part + SHARERS * chance))
-        out.append((first, segments[best], best) if apart else (first, 0, 0))
+        least = -(-first * percent // 100)
+        out.append((first, segments[best], best, least) if apart else (first, 0, 0, least))
         if first > most:
             return np.array(out, np.int64)
         first = next_first
@@ -97,7 +103,7 @@ def segment_keys(hashes: np.ndarray, sizes: np.ndarray, percent: int = PERCENT)
     rows, keys = [], []
     for shift in (0, 1):
         band = own + shift
-        segments, twos = np.where(sizes[:, None] > 0, table[band, 1:], 0).T
+        segments, twos = np.where((sizes > 0) & (sizes >= table[band, 3]), table[band, 1:3].T, 0)
         row = np.repeat(np.arange(len(sizes)), segments)
         offset = np.cumsum(segments) - segments
         segment = np.arange(len(row)) - offset[row]
@@ -148,6 +154,24 @@ def _index(shingle: int, percent: int):
     return index
 
 
+def _repeated_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by key, those whose key comes twice, and those of the first and the last key, which may go on elsewhere."""
+    held, same = None, True  # the last row so far, and whether it stays whatever follows
+    for batch in batches:
+        if not len(batch):
+            continue
+        key = batch["key"].to_numpy()
+        equal = key[1:] == key[:-1]
+        before = held is None or bool(key[0] == held["key"][0].as_py())
+        if held is not None and (same or before):
+            yield held
+        stays = np.concatenate([[before], equal]) | np.concatenate([equal, [False]])
+        yield batch.slice(0, len(batch) - 1).filter(pa.array(stays[:-1]))
+        held, same = batch.slice(len(batch) - 1), bool(stays[-1])
+    if held is not None:
+        yield held
+
+
 def _sets(shingle: int):
     @F.arrow_udf(returnType="array<bigint>")
     def sets(texts: pa.Array) -> pa.Array:
@@ -173,8 +197,8 @@ def overlapping_documents(
     component is that of an equal set that has an id, or null.
 
     Equal sets are one node from the start. A key that many nodes share is first compared with
-    one of them at a time, in ``MAX_TURNS`` turns at most; nodes that are then in one component are
-    not compared again, all others are.
+    one of them at a time, for as long as that halves the pairs that are left (``MAX_TURNS`` turns at
+    most); nodes that are then in one component are not compared again, all others are.
     """
     if not 50 <= percent <= 100:
         raise ValueError(f"a share from 50 to 100 per cent, not {percent}")
@@ -184,9 +208,9 @@ def overlapping_documents(
     nodes = rows.where("size > 0 and id is not null").groupBy("digest").agg(F.min_by(F.struct("size", "keys", "sketch"), "id").alias("i"), F.min("id").alias("node"))
     nodes = stored(nodes.select("digest", "node", "i.*"))
 
-    keyed = nodes.select(F.explode("keys").alias("key"), "node")
-    shared = keyed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("key")
-    members = stored(keyed.join(shared, "key"))
+    # Ranges of keys and nodes, so that a key of many nodes is spread as well.
+    keyed = nodes.select(F.explode("keys").alias("key"), "node").repartitionByRange("key", "node").sortWithinPartitions("key", "node")
+    members = stored(keyed.mapInArrow(_repeated_keys, keyed.schema))
     met = stored(members.select("node").distinct())
     sketches = nodes.join(met, "node", "left_semi").select("node", "size", "sketch")
     members = stored(members.join(sketches, "node"))
@@ -209,7 +233,7 @@ def _same_id(rows: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links ``a``, ``b`` that connect all nodes whose sets overlap enough."""
-    found, rows = [], members.count()
+    found, rows, before = [], members.count(), float("inf")
     side = lambda name: F.struct("node", "size", "sketch", "component").alias(name)
     for turn in range(MAX_TURNS + 1):
         groups = members.withColumn("component", F.col("node"))
@@ -220,7 +244,8 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         keys = groups.groupBy("key").agg(one.alias("a"), F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
         keys = stored(keys.where("low < high"))
         pairs = keys.agg(F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()[0] or 0
-        last = turn == MAX_TURNS or pairs <= DIRECT_PAIRS * rows
+        last = turn == MAX_TURNS or pairs <= DIRECT_PAIRS * rows or pairs > before / 2
+        before = pairs
         if last:
             open_groups = stored(groups.join(keys.select("key"), "key", "left_semi").select("key", side("b")))
             near = open_groups.withColumnRenamed("b", "a").join(open_groups, "key").where("a.node < b.node")
@@ -239,4 +264,4 @@ def _verified(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     pairs = near.where(possible).select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
     common = F.size(F.array_intersect("of_a", "of_b"))
     overlap = common * 100 >= (F.size("of_a") + F.size("of_b") - common) * percent
-    return stored(pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b").where(overlap).select("a", "b"))
+    return written(pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b").where(overlap).select("a", "b"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from sensorcast.session import ensure_checkpoint_dir
+from sensorcast.session import ensure_checkpoint_dir, run_dir
 
 
 def fresh_name(df: DataFrame, name: str) -> str:
@@ -23,3 +23,14 @@ def stored(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def written(df: DataFrame) -> DataFrame:
+    """The same rows, read again from a table in the shared folder.
+
+    Unlike :func:`stored`, the result forgets how large Spark guessed it to be. Loops that join
+    their own results need that: the guess multiplies with each join, without end.
+    """
+    path = run_dir(df.sparkSession, "links")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
