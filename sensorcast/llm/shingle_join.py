@@ -40,6 +40,7 @@ SHARERS, SHARED = 1000, 0.5
 # Pairs per row of the index that are compared outright. Above this, groups are first linked through single members.
 DIRECT_PAIRS = 8
 MAX_TURNS = 8
+BROADCAST_ROWS = 1 << 20  # ids, of 8 bytes each
 
 
 @cache
@@ -205,16 +206,19 @@ def overlapping_documents(
     ship_package(docs.sparkSession)
     named = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     rows = stored(named.select("id", _index(shingle, percent)(F.col("text")).alias("i")).select("id", "i.*"))
-    nodes = rows.where("size > 0 and id is not null").groupBy("digest").agg(F.min_by(F.struct("size", "keys", "sketch"), "id").alias("i"), F.min("id").alias("node"))
-    nodes = stored(nodes.select("digest", "node", "i.*"))
+    sets = rows.where("size > 0 and id is not null").groupBy("digest")
+    nodes = stored(sets.agg(F.min("id").alias("node"), F.min_by(F.struct("size", "sketch"), "id").alias("i")).select("digest", "node", "i.*"))
 
     # Ranges of keys and nodes, so that a key of many nodes is spread as well.
-    keyed = nodes.select(F.explode("keys").alias("key"), "node").repartitionByRange("key", "node").sortWithinPartitions("key", "node")
+    keyed = sets.agg(F.min("id").alias("node"), F.min_by("keys", "id").alias("keys")).select(F.explode("keys").alias("key"), "node")
+    keyed = keyed.repartitionByRange("key", "node").sortWithinPartitions("key", "node")
     members = stored(keyed.mapInArrow(_repeated_keys, keyed.schema))
     met = stored(members.select("node").distinct())
     sketches = nodes.join(met, "node", "left_semi").select("node", "size", "sketch")
     members = stored(members.join(sketches, "node"))
-    texts = named.join(met, named.id == met.node).select("node", "text")
+    # With few nodes left, their ids go to the texts; otherwise the texts are shuffled to them.
+    wanted = F.broadcast(met) if met.count() <= BROADCAST_ROWS else met
+    texts = named.join(wanted, named.id == wanted.node).select("node", "text")
     sets = stored(texts.select("node", _sets(shingle)(F.col("text")).alias("shingles")))
 
     labels = component_labels(_links(members, sets, percent).union(_same_id(rows, nodes)))

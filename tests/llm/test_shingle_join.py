@@ -48,6 +48,7 @@ def made_up():
 def test_components_are_those_of_all_pairs(spark, tmp_path, monkeypatch, direct):
     monkeypatch.setattr(shingle_join, "DIRECT_PAIRS", direct)  # 0: groups are linked through single members first
     monkeypatch.setattr(shingle_join, "MAX_TURNS", 2)
+    monkeypatch.setattr(shingle_join, "BROADCAST_ROWS", 1000 * direct)
     docs = made_up()
     spark.createDataFrame([(i, "x", t) for i, t in docs], "doc_id bigint, digest string, text string").repartition(6).write.parquet(f"{tmp_path}/documents.parquet")
     got = {tuple(x) for x in jobs.overlapping_documents(spark, str(tmp_path)).select("doc_id", "n_shingles", "component_id").collect()}
