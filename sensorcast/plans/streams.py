@@ -41,8 +41,8 @@ def _folders(spark: SparkSession, name: str, out_dir: str | None, checkpoint: st
 def feed_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = 1) -> DataFrame:
     """The feed table as a stream.
 
-    Jobs that summarise slices of broker time take all waiting files in one
-    micro-batch (``None``), so that a slice spread over files stays whole.
+    Jobs that summarise slices of broker time either take all waiting files in one
+    micro-batch (``None``), or a bounded number and hold slices until they are whole.
     """
     return sources.feed_files(spark, stream_path(table_path(root, "sensor_feed")), max_files_per_trigger)
 
@@ -79,8 +79,13 @@ def forecast_stream(
     transport: Transport | None = dry_run,
     trigger: str | None = None,
     model_path: str | None = None,
+    max_files_per_trigger: int | None = None,
+    slice_lag_s: float | None = None,
 ) -> DataFrame:
-    """Score the feed per micro-batch and publish metric points.
+    """Score the feed per slice of broker time and publish metric points.
+
+    Files in the order of broker time can be read a few at a time: give
+    ``max_files_per_trigger``, and with ``slice_lag_s`` how far topic partitions may be apart.
 
     The model is stored model 2, or the one that ``train_forecaster`` saved at
     ``model_path``.
@@ -95,7 +100,7 @@ def forecast_stream(
     model = _model(spark, root, REGRESSION_V2, model_path)
     sites = read_table(spark, root, "sensor_sites")
     stream_scoring.forecast_stream(
-        spark, feed_stream(spark, root, None), model, sites, out, ckpt, transport=transport, trigger=trigger, block=True
+        spark, feed_stream(spark, root, max_files_per_trigger), model, sites, out, ckpt, transport=transport, trigger=trigger, block=True, slice_lag_s=slice_lag_s
     )
     return stream_scoring.stored_points(spark, out)
 
@@ -120,11 +125,13 @@ def classify_stream(
     checkpoint: str | None = None,
     trigger: str | None = None,
     model_path: str | None = None,
+    max_files_per_trigger: int | None = None,
+    slice_lag_s: float | None = None,
 ) -> DataFrame:
     """Score the feed per micro-batch with the stored classifier (model 3), or the one that ``train_classifier`` saved."""
     out, ckpt = _folders(spark, "classify-stream", out_dir, checkpoint)
     model = _model(spark, root, CLASSIFIER, model_path)
-    stream_scoring.classify_stream(feed_stream(spark, root, None), model, out, ckpt, trigger=trigger, block=True)
+    stream_scoring.classify_stream(feed_stream(spark, root, max_files_per_trigger), model, out, ckpt, trigger=trigger, block=True, slice_lag_s=slice_lag_s)
     return stream_scoring.stored_classified(spark, out)
 
 

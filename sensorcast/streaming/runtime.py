@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -21,6 +24,20 @@ def wait(query: StreamingQuery, block: bool) -> StreamingQuery:
     return query
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """A session setting for the queries started inside; they keep it for as long as they run."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -61,12 +78,6 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def remove_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder that the calling job wrote itself."""
-    fs, hpath = _fs(spark, path)
-    fs.delete(hpath, True)
-
-
 def read_back(spark: SparkSession, path: str, schema, format: str = "parquet") -> DataFrame:
     """Read a table a job wrote, with its schema; empty when nothing was written."""
     if not exists(spark, path):

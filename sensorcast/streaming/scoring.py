@@ -1,9 +1,8 @@
-"""Scoring the live feed per micro-batch and publishing metric points.
+"""Scoring the live feed per slice of broker time and publishing metric points.
 
-A batch's statistics are those of each sensor over the batch's broker-time
-slice (5 s by default), as in training but grouped by arrival; rows are
-grouped by slice inside a micro-batch, so a micro-batch holding several
-slices still gets per-slice statistics.
+Statistics are those of each sensor over its broker-time slice (5 s by default), as in
+training but grouped by arrival. A micro-batch may hold several slices. For slices that
+triggers or files may split, give the jobs ``slice_lag_s``: see :func:`holding.run_slices`.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import types as T
 
 from sensorcast.operators import decode, payloads, points, scoring, stats
 from sensorcast.sources.tables import SCHEMAS
-from sensorcast.streaming import delivery, runtime
+from sensorcast.streaming import delivery, holding, runtime
 from sensorcast.spec import DEFAULT_SPEC, SensorSpec
 
 
@@ -49,6 +48,7 @@ def forecast_stream(
     origin_ms: int = DEFAULT_SPEC.origin_ms,
     trigger: str | None = "5 seconds",
     block: bool = False,
+    slice_lag_s: float | None = None,
 ):
     """Score the live feed per micro-batch and publish observations and forecasts.
 
@@ -70,7 +70,8 @@ def forecast_stream(
             pts = batch_points(score_batch(batch, model, spec), sites, spec)
             pts = pts.select("sensor", "metric", "timestamp", "value", "tags", "topic", "partition", "offset", "slice")
             runtime.write_batch(pts, out_dir, "points", batch_id)
-            if transport is not None and not runtime.is_complete(spark, runtime.batch_path(out_dir, "receipts", batch_id)):
+            sent = batch_id != holding.UNFINISHED and runtime.is_complete(spark, runtime.batch_path(out_dir, "receipts", batch_id))
+            if transport is not None and not sent:
                 stored = runtime.read_back(spark, runtime.batch_path(out_dir, "points", batch_id), pts.schema)
                 order = ("timestamp", "metric", "value", "topic", "partition", "offset")
                 tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -81,8 +82,7 @@ def forecast_stream(
         finally:
             batch.unpersist()
 
-    writer = records.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
-    return runtime.wait(runtime.with_trigger(writer, trigger).start(), block)
+    return holding.run_slices(records, publish, checkpoint, slice_lag_s, trigger, block)
 
 
 def classify_stream(
@@ -92,6 +92,7 @@ def classify_stream(
     checkpoint: str,
     trigger: str | None = "5 seconds",
     block: bool = False,
+    slice_lag_s: float | None = None,
 ):
     """Probability that the target exceeds the threshold 5 s ahead, per live reading.
 
@@ -102,8 +103,7 @@ def classify_stream(
     def emit(batch: DataFrame, batch_id: int) -> None:
         runtime.write_batch(classify_batch(batch, model), out_dir, "classified", batch_id)
 
-    writer = records.writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint)
-    return runtime.wait(runtime.with_trigger(writer, trigger).start(), block)
+    return holding.run_slices(records, emit, checkpoint, slice_lag_s, trigger, block)
 
 
 def predict_stream(
@@ -114,6 +114,7 @@ def predict_stream(
     checkpoint: str,
     trigger: str | None = "5 seconds",
     block: bool = False,
+    slice_lag_s: float | None = None,
 ):
     """Forecast and probability of exceeding the threshold, per live reading, from one pass over its slice.
 
@@ -125,8 +126,7 @@ def predict_stream(
         both = scoring.classify(scoring.score(readings, forecaster), classifier)
         runtime.write_batch(both.select(*PREDICTED_SCHEMA.fieldNames()), out_dir, "predicted", batch_id)
 
-    writer = records.writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint)
-    return runtime.wait(runtime.with_trigger(writer, trigger).start(), block)
+    return holding.run_slices(records, emit, checkpoint, slice_lag_s, trigger, block)
 
 
 def _with_origin(origin_ms: int) -> SensorSpec:
