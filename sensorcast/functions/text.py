@@ -56,19 +56,39 @@ def _bind(value: Column, body) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
+def _scientific(v: Column, digits: int) -> Column:
+    """The nearest decimal of so many digits, as ``d.dddE<n>``.
+
+    ``format_number`` rounds by the exact binary value, where ``format_string`` rounds Java's
+    decimal text once more. Only doubles that fit a bigint lose digits before they are rounded;
+    as they are whole from 2^53 on, they are printed as integers there.
+    """
+    pattern = F.lit("0" + ("." + "0" * (digits - 1) if digits > 1 else "") + "E0")
+    whole = (F.abs(v) >= F.lit(2.0**53)) & (F.abs(v) < F.lit(2.0**63))
+    return F.when(whole, F.call_function("format_number", v.try_cast("bigint"), pattern)).otherwise(F.call_function("format_number", v, pattern))
+
+
+def _one_up(s: Column) -> Column:
+    """The next decimal away from zero with as many digits."""
+    digits = (F.regexp_replace(F.regexp_extract(s, "^-?([0-9.]+)E", 1), r"\.", "").cast("bigint") + 1).cast("string")
+    return F.concat(F.regexp_extract(s, "^-?", 0), F.substring(digits, 1, 1), F.lit("."), F.substring(digits, 2, 20), F.regexp_extract(s, "E.*$", 0))
+
+
 def _first_round_trip(v: Column, digits: list[int]) -> Column:
-    """The first ``%.{d-1}e`` form of v, for d in ``digits``, that reads back as v."""
+    """The first form of v, by numbers of digits, that reads back as v; else 17 digits."""
     if not digits:
-        return F.format_string("%.16e", v)
+        # Doubles lie closer below a power of two than above it. There the nearest decimal of
+        # 16 digits can read back as the double below, and the next one as the power itself.
+        return _bind(_one_up(_scientific(v, 16)), lambda s: F.when(s.cast("double") == v, s).otherwise(_scientific(v, 17)))
     d = digits[0]
     return _bind(
-        F.format_string(f"%.{d - 1}e", v),
+        _scientific(v, d),
         lambda s: F.when(s.cast("double") == v, s).otherwise(_first_round_trip(v, digits[1:])),
     )
 
 
 def _shortest_scientific(v: Column) -> Column:
-    """Shortest round-tripping ``d.ddde±x`` form.
+    """Shortest round-tripping ``d.dddE<n>`` form.
 
     For normal doubles a 15-digit form that reads back is, once trailing
     zeros go, the shortest; otherwise 16 digits, else 17. Subnormal doubles
@@ -80,7 +100,7 @@ def _shortest_scientific(v: Column) -> Column:
 
 
 def _layout(sci: Column, v: Column) -> Column:
-    """Lay a ``d.ddde±x`` string out as Java prints doubles."""
+    """Lay a ``d.dddE<n>`` string out as Java prints doubles."""
 
     def with_digits(parts: Column) -> Column:
         digits, exp = parts["digits"], parts["exp"]
@@ -99,11 +119,11 @@ def _layout(sci: Column, v: Column) -> Column:
         return F.concat(sign, F.when((a >= 1e-3) & (a < 1e7), plain).otherwise(scientific))
 
     def split(s: Column) -> Column:
-        raw = F.regexp_replace(F.regexp_extract(s, r"^-?([0-9])\.?([0-9]*)e", 0), r"[^0-9]", "")
+        raw = F.regexp_replace(F.regexp_extract(s, r"^-?([0-9])\.?([0-9]*)E", 0), r"[^0-9]", "")
         digits = F.regexp_replace(raw, "0+$", "")
         return F.struct(
             F.when(digits == "", F.lit("0")).otherwise(digits).alias("digits"),
-            F.regexp_extract(s, r"e([+-][0-9]+)$", 1).cast("int").alias("exp"),
+            F.regexp_extract(s, r"E(-?[0-9]+)$", 1).cast("int").alias("exp"),
         )
 
     return _bind(split(sci), with_digits)

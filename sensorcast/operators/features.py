@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorcast.operators.labels import join_horizon_label
+from sensorcast.operators.labels import join_label_in_bucket
 from sensorcast.operators.stats import with_bucket_stats
 from sensorcast.spec import DEFAULT_SPEC, SensorSpec
 
@@ -20,7 +20,7 @@ def training_table(history: DataFrame, spec: SensorSpec = DEFAULT_SPEC) -> DataF
     if spec.horizon < spec.width:
         raise ValueError("horizon must be at least the bucket width, or labels leak into features")
     stats = with_bucket_stats(history, spec)
-    labelled = join_horizon_label(stats, spec, source=history)
+    labelled = join_label_in_bucket(stats, history, spec)
     return labelled.select(
         *spec.keys, "label", "labelC", spec.time_col, spec.target, *spec.channels, *spec.stat_columns
     )

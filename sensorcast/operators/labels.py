@@ -28,6 +28,24 @@ def future_targets(df: DataFrame, spec: SensorSpec = DEFAULT_SPEC) -> DataFrame:
     )
 
 
+def join_label_in_bucket(df: DataFrame, source: DataFrame, spec: SensorSpec = DEFAULT_SPEC) -> DataFrame:
+    """As :func:`join_horizon_label`, for rows that lie together by key and ``bucket`` already.
+
+    Each label goes to the bucket of the reading it belongs to, so the join can keep the
+    rows where their bucket statistics were computed and shuffles the narrow labels only.
+    Spark does so with ``spark.sql.requireAllClusterKeysForCoPartition`` off; otherwise it
+    shuffles both sides, with the same result. A label on a bucket's first tick goes to the
+    bucket before as well: a time just below the border is rounded up to that tick.
+    """
+    width = int(round(spec.width * spec.resolution))
+    bucket = F.floor(F.col("_tick") / F.lit(width)).cast("bigint")
+    border = F.pmod(F.col("_tick"), F.lit(width)) == 0
+    labels = future_targets(source, spec).withColumn("bucket", F.explode(F.when(border, F.array(bucket, bucket - 1)).otherwise(F.array(bucket))))
+    rows = df.withColumn("_tick", tick_of(F.col(spec.time_col), spec.resolution))
+    joined = rows.join(labels, [*spec.keys, "bucket", "_tick"], "inner").drop("_tick")
+    return joined.withColumn("labelC", threshold_label(F.col("label"), spec.threshold))
+
+
 def join_horizon_label(df: DataFrame, spec: SensorSpec = DEFAULT_SPEC, source: DataFrame | None = None) -> DataFrame:
     """Inner equi-join giving each row the target its key measured exactly ``horizon`` later.
 

@@ -41,7 +41,8 @@ def spark_texts(spark, values):
 
 def test_known_values(spark):
     values = [0.0, -0.0, 1e9, -999.0, 1e-4, 0.001, 9999999.0, 1e7, 123.45, 2.5, 300.0, 1e23, 2.82879384806159e17,
-              float("nan"), float("inf"), -float("inf"), 5e-324, 0.1 + 0.2, -1.25e-5]
+              float("nan"), float("inf"), -float("inf"), 5e-324, 0.1 + 0.2, -1.25e-5,
+              8.860686457773844e17, -(2.0**62), 2.0**-1017, -(2.0**-964)]
     assert spark_texts(spark, values) == [java_layout(v) for v in values]
     assert spark_texts(spark, [1e9, 1e-4, 2.5]) == ["1.0E9", "1.0E-4", "2.5"]
 
