@@ -10,6 +10,7 @@ from sensorcast.operators import decode, payloads, points, scoring, stats
 from sensorcast.plans.scoring import REGRESSION_V2, stored_model
 from sensorcast.session import run_dir
 from sensorcast.sources.tables import read_table
+from sensorcast.streaming import outbox
 from sensorcast.streaming.runtime import read_back
 from sensorcast.spec import DEFAULT_SPEC, SensorSpec
 
@@ -87,6 +88,26 @@ def request_payloads(spark: SparkSession, root: str, size: int = 50) -> DataFram
     return payloads.request_payloads(_received_points(spark, root), size)
 
 
+def deliver_points(
+    spark: SparkSession,
+    root: str,
+    folder: str | None = None,
+    transport: outbox.AttemptTransport = outbox.unsteady_endpoint,
+    endpoints: tuple[str, ...] = (payloads.DEFAULT_ENDPOINT,),
+    max_attempts: int = 4,
+    backoff_s: float = 0.0,
+) -> DataFrame:
+    """Send the received points' requests until each has a final answer or no attempts left, and report on each.
+
+    ``folder`` keeps the requests and one receipt per attempt; given again, it goes on where
+    the last run stopped. The default endpoint is a rehearsal that sends nothing.
+    """
+    folder = folder or run_dir(spark, "outbox")
+    requests = payloads.route_payloads(payloads.request_payloads(_received_points(spark, root)), endpoints)
+    outbox.send_open(spark, requests, folder, transport, max_attempts, backoff_s)
+    return outbox.answers(spark, folder)
+
+
 def route_payloads(
     spark: SparkSession, root: str, endpoints: tuple[str, ...] = (payloads.DEFAULT_ENDPOINT,)
 ) -> DataFrame:
