@@ -4,13 +4,13 @@ A page is read as a stream of text blocks, each named by the elements around it.
 Streams of pages from one host are aligned one after the other into a union-free
 pattern of text slots, repeated groups and optional groups:
 
-* a block whose text differs between pages becomes a text slot;
+* every block becomes a text slot;
 * neighbouring equal runs of blocks become a repeated group;
 * what only some pages have becomes optional.
 
-Texts that never vary although the pages do belong to the template. Slots inside
-navigation, advertising and the like, and repeated groups of bare links outside
-articles, are not main text either.
+Slots inside navigation, advertising and the like, and repeated groups of bare links
+outside articles, are not main text. Texts that all pages share stay: articles repeat
+subheadings.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from __future__ import annotations
 import html
 import json
 import re
-import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -29,7 +28,6 @@ from sensorcast.llm.tables import stored
 from sensorcast.llm.url_filter import url_parts
 from sensorcast.session import ship_package
 
-TEMPLATE_PAGES = 8  # different pages that must agree before a text counts as template
 LONGEST_GROUP = 6  # blocks in a repeated group
 HELD_HOSTS = 2000  # wrappers a task holds before it passes them on
 BROADCAST_BYTES = 32 << 20
@@ -56,11 +54,18 @@ _ASIDE_WORDS = frozenset(
 )
 _HEAD_WORDS = frozenset("header masthead topbar".split())
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Names such as has-sidebar tell what is elsewhere on the page.
+_ELSEWHERE = re.compile(r"(?<![A-Za-z])(?:has|with|without|no)(?:[-_]|(?=[A-Z]))[\w-]*", re.A)
+# Their ids name what the text is about.
+_TEXTUAL = frozenset("p h1 h2 h3 h4 h5 h6".split())
 
 
 def _label(name: str, attributes: str) -> str:
     """Element name, with ``!`` if its name or attributes mark it as beside the main text and ``^`` if as a page head."""
-    words = {w.lower() for m in _ATTRIBUTE.finditer(attributes) for w in _WORD.findall(m[1] or m[2] or m[3] or "")} if attributes else set()
+    words = set()
+    for m in _ATTRIBUTE.finditer(attributes) if attributes else ():
+        if name not in _TEXTUAL or m[0][:2].lower() != "id":
+            words.update(w.lower() for w in _WORD.findall(_ELSEWHERE.sub(" ", m[1] or m[2] or m[3] or "")))
     if name in _ASIDE or (name not in ("body", "html", "article", "main") and words & _ASIDE_WORDS):
         return f"{name}!"
     return f"{name}^" if name == "header" or (name not in ("body", "html", "article", "main") and words & _HEAD_WORDS) else name
@@ -124,13 +129,12 @@ def read_blocks(page: str | None) -> list[tuple[str, str]]:
     return blocks
 
 
-# A pattern is a list of [name or list of names, repeated, optional, text or None]:
-# text is kept while all pages agree on it.
+# A pattern is a list of [name or list of names, repeated, optional].
 
 
 def page_pattern(blocks: list[tuple[str, str]]) -> list[list]:
     """A page as a pattern of its own; neighbouring equal runs of blocks are folded into repeated groups."""
-    items = [[name, False, False, text] for name, text in blocks]
+    items = [[name, False, False] for name, _ in blocks]
     for size in range(1, LONGEST_GROUP + 1):
         out: list[list] = []
         i = 0
@@ -140,7 +144,7 @@ def page_pattern(blocks: list[tuple[str, str]]) -> list[list]:
             while [x[0] for x in items[j : j + size]] == group:
                 j += size
             if j > i + size:
-                out.append([group[0] if size == 1 else group, True, False, None])
+                out.append([group[0] if size == 1 else group, True, False])
                 i = j
             else:
                 out.append(items[i])
@@ -164,49 +168,39 @@ def align(pattern: list[list], other: list[list]) -> list[list]:
             out.append(_join(pattern[i], other[j]))
             i, j = i + 1, j + 1
         elif j == m or (i < n and best[i + 1][j] >= best[i][j + 1]):
-            out.append([*pattern[i][:2], True, pattern[i][3]])
+            out.append([*pattern[i][:2], True])
             i += 1
         else:
-            out.append([*other[j][:2], True, other[j][3]])
+            out.append([*other[j][:2], True])
             j += 1
     return out
 
 
 def _join(a: list, b: list) -> list:
-    return [a[0], a[1] or b[1], a[2] or b[2], a[3] if a[3] == b[3] else None]
+    return [a[0], a[1] or b[1], a[2] or b[2]]
 
 
 class Wrapper:
-    """The pattern of a host's pages, and some of the different pages that made it."""
+    """The pattern of a host's pages."""
 
-    def __init__(self, pattern: list[list], pages: set[int]):
-        self.pattern, self.pages = pattern, pages
+    def __init__(self, pattern: list[list]):
+        self.pattern = pattern
 
     def add(self, other: Wrapper) -> None:
-        if not other.pages <= self.pages or len(self.pages) >= TEMPLATE_PAGES:
-            self.pattern = align(self.pattern, other.pattern)
-            self.pages = set(sorted(self.pages | other.pages)[:TEMPLATE_PAGES])
+        self.pattern = align(self.pattern, other.pattern)
 
     def dump(self) -> str:
-        return json.dumps([self.pattern, sorted(self.pages)], separators=(",", ":"))
+        return json.dumps(self.pattern, separators=(",", ":"))
 
     @classmethod
     def load(cls, text: str) -> Wrapper:
-        pattern, pages = json.loads(text)
-        return cls(pattern, set(pages))
+        return cls(json.loads(text))
 
-    @classmethod
-    def of_page(cls, blocks: list[tuple[str, str]]) -> Wrapper:
-        """A page is told apart by the texts of its free slots, which navigation and adverts are not."""
-        texts = "\n".join(text for name, text in blocks if is_main(name))
-        return cls(page_pattern(blocks), {zlib.crc32(texts.encode())})
-
-    def rules(self) -> tuple[bool, set[tuple[str, str]], set[str]]:
-        """Whether main text lies in an article element; template texts; names of menu items."""
+    def rules(self) -> tuple[bool, set[str]]:
+        """Whether main text lies in an article element; names of menu items."""
         names = [n for item in self.pattern for n in ([item[0]] if isinstance(item[0], str) else item[0])]
-        template = {(i[0], i[3]) for i in self.pattern if isinstance(i[0], str) and i[3] is not None and not i[2]} if len(self.pages) >= TEMPLATE_PAGES else set()
         menus = {n for item in self.pattern if item[1] for n in ([item[0]] if isinstance(item[0], str) else item[0]) if n.endswith("/a") and not _in_article(n)}
-        return any(_in_article(n) and is_main(n) for n in names), template, menus
+        return any(_in_article(n) and is_main(n) for n in names), menus
 
 
 def _in_article(name: str) -> bool:
@@ -218,13 +212,13 @@ def is_main(name: str) -> bool:
     return "!" not in name and not ("^" in name and "article" not in name.split("^")[0].split("/"))
 
 
-def main_text(page: str | None, rules: tuple[bool, set, set]) -> str:
+def main_text(page: str | None, rules: tuple[bool, set[str]]) -> str:
     """The page's blocks that the wrapper takes for main text, joined by line feeds."""
-    in_article, template, menus = rules
+    in_article, menus = rules
     blocks = read_blocks(page)
     in_article = in_article and any(_in_article(name) for name, _ in blocks)
     return "\n".join(
-        text for name, text in blocks if is_main(name) and (_in_article(name) or not in_article) and (name, text) not in template and name not in menus
+        text for name, text in blocks if is_main(name) and (_in_article(name) or not in_article) and name not in menus
     )
 
 
@@ -233,7 +227,7 @@ def _infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: dict[str, Wrapper] = {}
     for batch in batches:
         for host, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
-            new = Wrapper.of_page(read_blocks(page))
+            new = Wrapper(page_pattern(read_blocks(page)))
             if host in held:
                 held[host].add(new)
             else:
@@ -275,9 +269,8 @@ def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html
 def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", into: str = "main_text") -> DataFrame:
     """Add the main text of each page as ``into``: blocks in page order, joined by line feeds.
 
-    Null and empty pages have an empty text. Repeated pages do not make a text
-    template. Other columns stay, except one already named ``into``. Wrappers are
-    broadcast while all of them take up to ``BROADCAST_BYTES``, and joined by host beyond.
+    Null and empty pages have an empty text; long ones are read whole. Other columns stay,
+    except one already named ``into``. Wrappers are broadcast while all of them take up to ``BROADCAST_BYTES``, and joined by host beyond.
     """
     wrappers = stored(infer_wrappers(pages, url_col, html_col))
     size = wrappers.agg(F.sum(F.octet_length("wrapper"))).first()[0] or 0
