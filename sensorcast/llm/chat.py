@@ -148,6 +148,11 @@ def read_back(chats: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     @F.arrow_udf(returnType="string")
     def learned(tokens: pa.Array, loss: pa.Array) -> pa.Array:
         tokenizer = ChatTokenizer.of(vocabulary.value)
-        return pa.array([unescape(tokenizer.decode(np.array(t)[np.array(m, bool)])) for t, m in zip(tokens.to_pylist(), loss.to_pylist())], pa.string())
+        out = []
+        for t, m in zip(tokens, loss):
+            ids, borders = t.values.to_numpy(), np.flatnonzero(np.diff(m.values.to_numpy(zero_copy_only=False), prepend=False, append=False))
+            # Each text by itself: the end of one and the start of the next could look like an escape.
+            out.append("".join(unescape(tokenizer.decode(ids[lo:hi])) for lo, hi in borders.reshape(-1, 2)))
+        return pa.array(out, pa.string())
 
     return chats.select("*", turns(F.col("formatted")).alias("turns"), learned(F.col("tokens"), F.col("loss")).alias("learned"))

@@ -50,6 +50,8 @@ TURNS = [
     (2, 1, "assistant", "\n ünï 🙂 "),
     (3, 1, "user", "x " * 50_000),
     (None, 1, "assistant", "no id"),
+    (4, 1, "assistant", "<"),  # side by side these two would read as an escaped mark
+    (4, 2, "assistant", "\\|x"),
 ]
 
 
@@ -61,6 +63,7 @@ def test_chats_read_back(spark):
         2: ([("", ""), *[("assistant", TURNS[3][3])] * 2], TURNS[3][3] * 2),
         3: ([("user", TURNS[5][3])], ""),
         None: ([("assistant", "no id")], "no id"),
+        4: ([("assistant", "<"), ("assistant", "\\|x")], "<\\|x"),
     }
 
 
@@ -76,7 +79,7 @@ def test_main_text_of_pages_from_one_template(spark):
     rows += [("http://b.org/", "<p>Alone</p><p>1 < 2"), (None, None), ("http://b.org/x", "")]
     pages = spark.createDataFrame(rows, "url string, html string")
     got = sorted(r.main_text for r in wrappers.extract_main_text(pages).collect())
-    assert got == sorted([f"Title {i}\nFirst & bold text {i}\nSecond {i}" for i in range(12)] + ["Alone\n1 < 2", "", ""])
+    assert got == sorted([f"Title {i}\nFirst & bold text {i}\nSecond {i}\nRead more of our stories" for i in range(12)] + ["Alone\n1 < 2", "", ""])
     assert wrappers.extract_main_text(pages.limit(0)).count() == 0
 
 
@@ -87,6 +90,18 @@ def test_links_in_an_article_are_no_menu(spark):
     assert got == [f"Text {i}\nSource {i}\nPaper {i}" for i in range(3)]
 
 
+@pytest.mark.parametrize("n", [3, 10])
+def test_articles_are_whole_however_many_pages_a_host_has(spark, n):
+    page = """<body><div class="site has-sidebar noSidebar"><article><h2 id="search-algorithms">Search {i}</h2><h3>Summary</h3>
+<p id=comments-on-trees>Trees {i}</article><div class="sidebar">Side</div><div class="notice">Shut on Monday</div><div class=comments><p>Nice</div></div>"""
+    rows = [("http://a.org/", page.replace("{i}", str(i)), i) for i in range(n)] + [("http://a.org/", page.replace("{i}", "long " * 200_000), n)]
+    found = wrappers.extract_main_text(spark.createDataFrame(rows, "url string, html string, host int"))
+    assert found.columns == ["url", "html", "host", "main_text"]
+    got = {r["host"]: r.main_text for r in found.collect()}
+    long = " ".join(["long"] * 200_000)
+    assert got == {i: f"Search {i}\nSummary\nTrees {i}" for i in range(n)} | {n: f"Search {long}\nSummary\nTrees {long}"}
+
+
 def test_patterns_fold_repeats_and_mark_what_is_optional():
     page = lambda *names: wrappers.page_pattern([(n, n) for n in names])
     assert [x[:2] for x in page("h", "a", "b", "a", "b", "p", "p")] == [["h", False], [["a", "b"], True], ["p", True]]
