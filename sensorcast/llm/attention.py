@@ -9,7 +9,7 @@ attention.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -20,7 +20,10 @@ BATCH = 32  # windows worked on at a time; they fit in a core's cache
 
 @dataclass
 class Attention:
-    """Weights. Tables have one row per class; the last row is padding."""
+    """Weights. Tables have one row per class; the last row is padding.
+
+    ``last`` stays as it is given: it comes from exact counts. The others are trained.
+    """
 
     query: np.ndarray
     key: np.ndarray
@@ -38,16 +41,20 @@ class Attention:
         return cls(table(n + 1, WIDTH), table(n + 1, WIDTH), table(n + 1, WIDTH), np.zeros(WINDOW, np.float32), table(WIDTH, n), last.astype(np.float32))
 
     def flat(self) -> np.ndarray:
-        return np.concatenate([getattr(self, f.name).ravel() for f in fields(self)])
+        """The trained weights in one array."""
+        return np.concatenate([getattr(self, name).ravel() for name in TRAINED])
 
     def like(self, flat: np.ndarray) -> Attention:
-        """Weights of the same shapes from one array."""
-        parts, at = [], 0
-        for f in fields(self):
-            mine = getattr(self, f.name)
-            parts.append(flat[at : at + mine.size].reshape(mine.shape).astype(np.float32))
+        """The same model with trained weights from one array."""
+        parts, at = {}, 0
+        for name in TRAINED:
+            mine = getattr(self, name)
+            parts[name] = flat[at : at + mine.size].reshape(mine.shape).astype(np.float32)
             at += mine.size
-        return Attention(*parts)
+        return replace(self, **parts)
+
+
+TRAINED = ("query", "key", "value", "distance", "out")
 
 
 # Row i of a window is its position WINDOW - STRIDE + i; column j is position j.
@@ -132,31 +139,36 @@ def text_scores(model: Attention, classes: np.ndarray, lengths: np.ndarray) -> n
 
 
 def gradient(model: Attention, before: np.ndarray, target: np.ndarray, real: np.ndarray) -> Attention:
-    """Gradient of the mean negative log probability of the scored positions."""
+    """Gradient of the mean negative log probability of the scored positions, by the trained weights."""
     logits, (q, k, v, weight, total, head) = _attend(model, before, np.exp)
     n_classes = logits.shape[2]
-    p = np.exp(logits - logits.max(axis=2, keepdims=True))
-    p /= p.sum(axis=2, keepdims=True)
-    np.put_along_axis(p, target[:, :, None], np.take_along_axis(p, target[:, :, None], axis=2) - 1, axis=2)
-    p *= (real / np.float32(max(real.sum(), 1)))[:, :, None]
+    logits -= logits.max(axis=2, keepdims=True)
+    p = np.exp(logits, out=logits)
+    part = (real / np.float32(max(real.sum(), 1)))[:, :, None]
+    p *= part / (p.reshape(-1, n_classes) @ np.ones(n_classes, np.float32)).reshape(part.shape)
+    np.put_along_axis(p, target[:, :, None], np.take_along_axis(p, target[:, :, None], axis=2) - part, axis=2)
     v, known = v[:, :, :-1], v[:, :, -1:]
     share = weight * known.transpose(0, 2, 1) / total
     d_head = p @ model.out.T
     d_share = d_head @ v.transpose(0, 2, 1)
     d_weight = share * (d_share - (d_share * share).sum(axis=2, keepdims=True))
 
-    def by_class(rows: np.ndarray, d: np.ndarray) -> np.ndarray:
-        picked = (rows.reshape(-1, 1) == np.arange(n_classes + 1)).astype(np.float32)
-        return picked.T @ d.reshape(-1, d.shape[2])
-
-    now = before[:, WINDOW - STRIDE :]
-    return Attention(
-        by_class(now, d_weight @ k),
-        by_class(before, d_weight.transpose(0, 2, 1) @ q),
-        by_class(before, share.transpose(0, 2, 1) @ d_head),
-        np.bincount(np.maximum(_BACK, 0).ravel(), d_weight.sum(axis=0).ravel(), minlength=WINDOW),
-        head.reshape(-1, WIDTH).T @ p.reshape(-1, n_classes),
-        by_class(now, p),
+    def by_class(rows: np.ndarray, *parts: np.ndarray) -> np.ndarray:
+        """Sums of the parts' rows by class, side by side."""
+        order = np.argsort(rows.ravel(), kind="stable")
+        present, first = np.unique(rows.ravel()[order], return_index=True)
+        sums = np.zeros((n_classes + 1, WIDTH * len(parts)), np.float32)
+        sums[present] = np.add.reduceat(np.concatenate([d.reshape(-1, WIDTH) for d in parts], axis=1)[order], first, axis=0)
+        return sums
+
+    keys_values = by_class(before, d_weight.transpose(0, 2, 1) @ q, share.transpose(0, 2, 1) @ d_head)
+    return replace(
+        model,
+        query=by_class(before[:, WINDOW - STRIDE :], d_weight @ k),
+        key=keys_values[:, :WIDTH],
+        value=keys_values[:, WIDTH:],
+        distance=np.bincount(np.maximum(_BACK, 0).ravel(), d_weight.sum(axis=0).ravel(), minlength=WINDOW),
+        out=head.reshape(-1, WIDTH).T @ p.reshape(-1, n_classes),
     )
 
 
