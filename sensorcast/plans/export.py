@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sensorcast.operators import decode, payloads, points, scoring, stats
+from sensorcast.operators import decode, payloads, points, reconcile, scoring, stats
 from sensorcast.plans.scoring import REGRESSION_V2, stored_model
 from sensorcast.session import run_dir
 from sensorcast.sources.tables import read_table
@@ -83,6 +83,21 @@ def _received_points(spark: SparkSession, root: str) -> DataFrame:
     return decode.decode_metric_lines(read_table(spark, root, "metric_lines"))
 
 
+def missing_points(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Report the recorded points that were never received, and write them as JSON put objects to ``path``/points.
+
+    Without ``path`` they go to a fresh folder under the session's checkpoint folder.
+    """
+    path = path or run_dir(spark, "missing-points")
+    tables = (read_table(spark, root, "sensor_history"), _received_points(spark, root), read_table(spark, root, "sensor_sites"))
+    instants = reconcile.recorded_instants(*tables)
+    instants.write.mode("errorifexists").parquet(f"{path}/instants")
+    recorded = reconcile.recorded_points(read_back(spark, f"{path}/instants", instants.schema))
+    missing = points.points_to_json(recorded.filter(~F.col("is_received")))
+    missing.select("sensor", "metric", "timestamp", "json").write.mode("errorifexists").parquet(f"{path}/points")
+    return reconcile.missing_report(recorded)
+
+
 def request_payloads(spark: SparkSession, root: str, size: int = 50) -> DataFrame:
     """Received points batched into put bodies of at most ``size``, per sensor and minute."""
     return payloads.request_payloads(_received_points(spark, root), size)

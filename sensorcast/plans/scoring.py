@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorcast.operators import decode, evaluation, features, labels, scoring, stats
+from sensorcast.operators import decode, evaluation, features, labels, live, scoring, stats
 from sensorcast.sources.tables import read_table
 from sensorcast.spec import DEFAULT_SPEC, SensorSpec
 
@@ -92,3 +92,10 @@ def dot_with_online_weights(spark: SparkSession, root: str, model_id: int = ONLI
     w = F.array(*[F.lit(x) for x in weights])
     out = scoring.with_dot(examples, "features", w)
     return out.select("file", "line_no", F.size("features").cast("int").alias("n_features"), "dot")
+
+
+def forecast_alarms(spark: SparkSession, root: str, model_id: int = CLASSIFIER, gap_s: float = 5.0) -> DataFrame:
+    """Live predictions that the threshold will be exceeded, joined into alarms, and whether each came true."""
+    margin = scoring.linear_margin(stored_model(spark, root, model_id))
+    predicted = live.predict_records(read_table(spark, root, "sensor_feed"), {"_margin": margin})
+    return live.alarms(scoring.with_class(live.keep_latest(predicted), F.col("_margin")), gap_s)

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from sensorcast.operators import decode, receipts
+from sensorcast.operators import decode, receipts, replay
 from sensorcast.operators.scoring import LinearWeights
 from sensorcast.plans import training
 from sensorcast.plans.scoring import CLASSIFIER, REGRESSION_V2, stored_model
@@ -21,11 +21,14 @@ from sensorcast.session import run_dir, ship_package
 from sensorcast.sources.models import next_version_path, saved_weights
 from sensorcast.sources.tables import SCHEMAS, read_table, table_path
 from sensorcast.spec import DEFAULT_SPEC
-from sensorcast.streaming import event_time, landing, online, runtime, sources
+from sensorcast.streaming import accuracy, broker_log, event_time, landing, online, runtime, sources
 from sensorcast.streaming import scoring as stream_scoring
 from sensorcast.streaming.delivery import Transport, dry_run
 
 
+MAX_RECORDS = 1_000_000  # that a micro-batch of a job reading by offset takes
+
+
 def stream_path(path: str) -> str:
     """A path the streaming file source accepts: folders as they are, a single file as a one-match glob."""
     if os.path.isfile(path):
@@ -60,6 +63,57 @@ def land_feed(
     return landing.landed(spark, out)
 
 
+def write_replay_log(spark: SparkSession, root: str, log: str) -> None:
+    """Write the history as a broker log whose row groups hold few topics and a range of offsets."""
+    records = replay.history_records(read_table(spark, root, "sensor_history"), read_table(spark, root, "sensor_sites"))
+    # Timestamps of Spark's default Parquet type reach from 1677 to 2262 in other readers.
+    with runtime.setting(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
+        records.sortWithinPartitions("topic", "offset").write.parquet(log)
+
+
+def replay_history_as_feed(
+    spark: SparkSession,
+    root: str,
+    log: str | None = None,
+    topics: list[str] | None = None,
+    max_records_per_trigger: int = MAX_RECORDS,
+    out_dir: str | None = None,
+    checkpoint: str | None = None,
+) -> DataFrame:
+    """Turn the history into a broker log, read the log as a stream, and return the records that arrived.
+
+    A finished log at ``log`` is used as it is. Live jobs take their records from it with
+    ``broker_log.log_stream(spark, log)``. With the same output and checkpoint folders
+    a later run goes on behind the last record.
+    """
+    log = log or run_dir(spark, "replay-log")
+    if not runtime.is_complete(spark, log):
+        write_replay_log(spark, root, log)
+    out, ckpt = _folders(spark, "replayed", out_dir, checkpoint)
+    records = broker_log.log_stream(spark, log, topics, max_records_per_trigger)
+    runtime.drain(landing.append(records, out, ckpt, trigger="0 seconds"))
+    return runtime.read_back(spark, out, SCHEMAS["sensor_feed"])
+
+
+def live_forecast_accuracy(
+    spark: SparkSession,
+    root: str,
+    out_dir: str | None = None,
+    checkpoint: str | None = None,
+    trigger: str | None = None,
+    max_files_per_trigger: int | None = None,
+    slice_lag_s: float | None = None,
+) -> DataFrame:
+    """Forecast the live feed and report the error per sensor and minute, once the predicted readings have arrived.
+
+    For ``max_files_per_trigger`` and ``slice_lag_s`` see :func:`forecast_stream`.
+    """
+    out, ckpt = _folders(spark, "live-accuracy", out_dir, checkpoint)
+    model = stored_model(spark, root, REGRESSION_V2)
+    accuracy.keep_forecasts(feed_stream(spark, root, max_files_per_trigger), model, out, ckpt, trigger=trigger, block=True, slice_lag_s=slice_lag_s)
+    return accuracy.accuracy_so_far(spark, out)
+
+
 def collect_labelled_drops(
     spark: SparkSession, root: str, out_dir: str | None = None, checkpoint: str | None = None, trigger: str | None = None
 ) -> DataFrame:

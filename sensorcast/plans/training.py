@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sensorcast.operators import decode, feed, features, moments, quantile
+from sensorcast.operators import decode, feed, features, moments, quantile, scoring
 from sensorcast.session import run_dir, ship_package
 from sensorcast.streaming.runtime import read_back
+from sensorcast.plans.scoring import REGRESSION_V2, stored_model
 from sensorcast.sources import models
 from sensorcast.sources.history import read_history_csv
 from sensorcast.sources.tables import read_table
@@ -256,6 +257,33 @@ def retrain_from_feed(spark: SparkSession, root: str, model_base: str | None = N
     return model_coefficients(spark, model)
 
 
+def promote_forecaster(spark: SparkSession, root: str, model_base: str | None = None, incumbent_id: int = REGRESSION_V2) -> DataFrame:
+    """Fit a forecaster on the history and put it into service if it beats the stored one on live readings.
+
+    One row per model, with its error on the same rows: the candidate, the incumbent, and
+    ``persistence``, which predicts no change. A chosen candidate is saved as the next version
+    under ``model_base``; otherwise nothing is saved.
+    """
+    spec = DEFAULT_SPEC
+    model = fit_forecaster(_training(spark, root, spec))
+    last = model.stages[-1]
+    candidate = scoring.LinearWeights(spec.features, tuple(float(w) for w in last.coefficients.toArray()), float(last.intercept))
+    live = feed.current_readings(decode.decode_feed(read_table(spark, root, "sensor_feed"))).select("sensor", *spec.reading_columns)
+    rows = features.training_table(live.filter(F.abs(F.col(spec.time_col)) < float("inf")), spec)
+    finite = " AND ".join(f"abs({features.quoted(c)}) < double('infinity')" for c in (*spec.features, "label", spec.target))
+    forecasts = {
+        "candidate": scoring.linear_margin(candidate),
+        "incumbent": scoring.linear_margin(stored_model(spark, root, incumbent_id, spec)),
+        "persistence": F.col(spec.target),
+    }
+    errors = rows.filter(finite).select(*[(c - F.col("label")).alias(name) for name, c in forecasts.items()])
+    found = errors.agg(F.count(F.lit(1)).alias("n"), *[F.sqrt(F.avg(F.col(c) * F.col(c))).alias(c) for c in forecasts]).first()
+    chosen = "candidate" if found["n"] and found["candidate"] < found["incumbent"] else "incumbent"
+    if chosen == "candidate":
+        models.save_model(model, models.next_version_path(spark, model_base or run_dir(spark, "forecaster-versions")))
+    return spark.createDataFrame([(name, found["n"], found[name], name == chosen) for name in forecasts], "model string, n long, rmse double, chosen boolean")
+
+
 __all__ = [
     "train_forecaster",
     "train_classifier",
@@ -264,4 +292,5 @@ __all__ = [
     "tune_forecaster",
     "per_sensor_forecasters",
     "retrain_from_feed",
+    "promote_forecaster",
 ]

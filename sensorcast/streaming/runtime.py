@@ -24,6 +24,14 @@ def wait(query: StreamingQuery, block: bool) -> StreamingQuery:
     return query
 
 
+def drain(query: StreamingQuery) -> None:
+    """Let a query with an interval trigger read all that waits, in as many batches as its limits ask for, and stop it."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """A session setting for the queries started inside; they keep it for as long as they run."""
