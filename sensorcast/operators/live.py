@@ -52,13 +52,13 @@ def accuracy_per_minute(latest: DataFrame, spec: SensorSpec = DEFAULT_SPEC) -> D
 def alarms(latest: DataFrame, gap_s: float = 5.0, spec: SensorSpec = DEFAULT_SPEC) -> DataFrame:
     """Warnings of a sensor that are less than ``gap_s`` apart joined into one alarm.
 
-    A warning is a reading with ``predicted_class`` 1. Per alarm: the times of the first and
-    last warning, their number, the highest probability, how many could be checked against
+    A warning is a reading whose ``prediction`` is above the threshold. Per alarm: the times of the
+    first and last warning, their number, the highest forecast, how many could be checked against
     the reading they were about, how many of these were above the threshold, and the time of
     the first one that was. ``came_true`` is NULL if no such reading has arrived.
     """
     tick = tick_of(F.col(spec.time_col), spec.resolution)
-    warned = with_outcome(latest, "left", spec).filter((F.col("predicted_class") == 1) & (F.abs(tick) < F.lit(1 << 62)))
+    warned = with_outcome(latest, "left", spec).filter((F.col("prediction") > spec.threshold) & ~F.isnan("prediction") & (F.abs(tick) < F.lit(1 << 62)))
     at = F.timestamp_micros(tick + F.lit(spec.origin_ms * 1000))
     known = F.col("outcome").isNotNull() & ~F.isnan("outcome")
     above = known & (F.col("outcome") > spec.threshold)
@@ -66,7 +66,7 @@ def alarms(latest: DataFrame, gap_s: float = 5.0, spec: SensorSpec = DEFAULT_SPE
         F.min(spec.time_col).alias("start_ts"),
         F.max(spec.time_col).alias("end_ts"),
         F.count(F.lit(1)).alias("n_warnings"),
-        F.max("probability").alias("peak_probability"),
+        F.max("prediction").alias("peak_prediction"),
         F.count_if(known).alias("n_checked"),
         F.count_if(above).alias("n_true"),
         F.min(F.when(above, F.col("later_ts"))).alias("first_above_ts"),

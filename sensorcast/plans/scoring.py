@@ -94,8 +94,8 @@ def dot_with_online_weights(spark: SparkSession, root: str, model_id: int = ONLI
     return out.select("file", "line_no", F.size("features").cast("int").alias("n_features"), "dot")
 
 
-def forecast_alarms(spark: SparkSession, root: str, model_id: int = CLASSIFIER, gap_s: float = 5.0) -> DataFrame:
-    """Live predictions that the threshold will be exceeded, joined into alarms, and whether each came true."""
+def forecast_alarms(spark: SparkSession, root: str, model_id: int = REGRESSION_V2, gap_s: float = 5.0) -> DataFrame:
+    """Live forecasts that the threshold will be exceeded, joined into alarms, and whether each came true."""
     margin = scoring.linear_margin(stored_model(spark, root, model_id))
-    predicted = live.predict_records(read_table(spark, root, "sensor_feed"), {"_margin": margin})
-    return live.alarms(scoring.with_class(live.keep_latest(predicted), F.col("_margin")), gap_s)
+    predicted = live.predict_records(read_table(spark, root, "sensor_feed"), {"prediction": margin})
+    return live.alarms(live.keep_latest(predicted), gap_s)
