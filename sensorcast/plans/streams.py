@@ -55,11 +55,12 @@ def _model(spark: SparkSession, root: str, model_id: int, model_path: str | None
 
 
 def land_feed(
-    spark: SparkSession, root: str, out_dir: str | None = None, checkpoint: str | None = None, trigger: str | None = None
+    spark: SparkSession, root: str, out_dir: str | None = None, checkpoint: str | None = None, max_records_per_trigger: int = MAX_RECORDS
 ) -> DataFrame:
-    """Land the raw feed into a table partitioned by ingest date, exactly once."""
+    """Land the raw feed into a table partitioned by ingest date, exactly once, at most so many records at a time."""
     out, ckpt = _folders(spark, "land-feed", out_dir, checkpoint)
-    landing.land_feed(feed_stream(spark, root), out, ckpt, trigger, block=True)
+    records = broker_log.log_stream(spark, table_path(root, "sensor_feed"), None, max_records_per_trigger)
+    runtime.drain(landing.land_feed(records, out, ckpt, trigger="0 seconds"))
     return landing.landed(spark, out)
 
 
