@@ -1,6 +1,6 @@
 """Training jobs: the global forecaster and classifier, backtests and per-sensor fits.
 
-The global fits use Spark ML. The forecaster uses the normal-equation
+The forecaster uses Spark ML's normal-equation
 solver: one distributed pass builds the 51 x 51 Gram matrix and the
 elastic-net problem is then solved on it, instead of one pass over the
 data per optimiser iteration. Per-sensor fits use the same idea through
@@ -10,17 +10,21 @@ fitted in one job without a loop over sensors.
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.common import _py2java
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sensorcast.operators import decode, feed, features, moments, quantile, scoring
+from sensorcast.operators import decode, feed, features, logistic, moments, quantile, scoring
 from sensorcast.session import run_dir, ship_package
 from sensorcast.streaming.runtime import read_back
 from sensorcast.plans.scoring import REGRESSION_V2, stored_model
@@ -51,18 +55,16 @@ def regression_pipeline(spec: SensorSpec = DEFAULT_SPEC, reg: float = REG_PARAM)
     return Pipeline(stages=[assembler, lr])
 
 
-def classifier_pipeline(spec: SensorSpec = DEFAULT_SPEC) -> Pipeline:
-    """Assembler plus elastic-net logistic regression on ``labelC``."""
+def classifier_model(spark: SparkSession, weights: np.ndarray, intercept: float, spec: SensorSpec = DEFAULT_SPEC) -> PipelineModel:
+    """Assembler plus a logistic model with these weights, predicting ``predicted_class``.
+
+    Spark ML makes such a model from given weights in the JVM only.
+    """
+    sc = spark.sparkContext
     assembler = VectorAssembler(inputCols=list(spec.features), outputCol="features")
-    lr = LogisticRegression(
-        featuresCol="features",
-        labelCol="labelC",
-        maxIter=MAX_ITER,
-        regParam=REG_PARAM,
-        elasticNetParam=L1_RATIO,
-        predictionCol="predicted_class",
-    )
-    return Pipeline(stages=[assembler, lr])
+    make = sc._jvm.org.apache.spark.ml.classification.LogisticRegressionModel
+    model = LogisticRegressionModel(make(f"logistic_{uuid.uuid4().hex[:12]}", _py2java(sc, Vectors.dense(weights)), float(intercept)))
+    return PipelineModel(stages=[assembler, model.setFeaturesCol("features").setPredictionCol("predicted_class")])
 
 
 def fit_forecaster(training: DataFrame, spec: SensorSpec = DEFAULT_SPEC, reg: float = REG_PARAM) -> PipelineModel:
@@ -72,9 +74,13 @@ def fit_forecaster(training: DataFrame, spec: SensorSpec = DEFAULT_SPEC, reg: fl
 
 
 def fit_classifier(training: DataFrame, spec: SensorSpec = DEFAULT_SPEC) -> PipelineModel:
-    """Fit the classifier on usable training rows."""
-    rows = features.usable_rows(training, spec).select(*spec.features, F.col("labelC").cast("double"))
-    return classifier_pipeline(spec).fit(rows)
+    """Fit the elastic-net classifier of ``labelC`` on usable training rows, in about ten passes over them."""
+    rows = features.usable_rows(training, spec).select(*spec.features, F.col("labelC").cast("double")).persist()
+    try:
+        weights, intercept, _ = logistic.fit_logistic(rows, list(spec.features), "labelC", REG_PARAM, L1_RATIO, MAX_ITER)
+    finally:
+        rows.unpersist()
+    return classifier_model(training.sparkSession, weights, intercept, spec)
 
 
 def model_coefficients(spark: SparkSession, model: PipelineModel, spec: SensorSpec = DEFAULT_SPEC) -> DataFrame:
