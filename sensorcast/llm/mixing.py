@@ -10,6 +10,7 @@ document's rate can be worked out anywhere from its domain probabilities.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -92,6 +93,8 @@ def mix_to_targets(
     document stays, once, with its columns, except one already named ``into``. Null texts
     are empty and have no tokens. ``labelled`` has text and domain; rows with another
     domain, or none, are ignored, and without any row all domains are equally likely.
+    Targets that the corpus cannot meet, such as a domain it lacks, are met as nearly as
+    ``MAX_PASSES`` allow, and a warning says by how much they are missed.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -108,7 +111,7 @@ def mix_to_targets(
     judged = docs.drop(into).withColumn(into, judge.asNondeterministic()(F.col(text_col)))
     small = stored(judged.select(f"{into}.*"))
     total = small.agg(F.sum("tokens")).first()[0] or 0
-    rates = _fit_rates(small, goal, total) if total else None
+    rates = _fit_rates(small, goal, total, names) if total else None
 
     @F.arrow_udf(returnType="double")
     def rate(domains: pa.Array) -> pa.Array:
@@ -128,7 +131,7 @@ def repeat_by_copies(mixed: DataFrame, into: str = "mix") -> DataFrame:
     return mixed.withColumn(name, F.explode(F.array_repeat(F.lit(True), F.col(into).copies.cast("int")))).drop(name)
 
 
-def _fit_rates(small: DataFrame, goal: np.ndarray, total: int) -> Rates:
+def _fit_rates(small: DataFrame, goal: np.ndarray, total: int, names: list[str]) -> Rates:
     k = len(goal)
 
     def sums(of) -> np.ndarray:
@@ -149,4 +152,7 @@ def _fit_rates(small: DataFrame, goal: np.ndarray, total: int) -> Rates:
         if np.abs(gap[0]).max() <= TOLERANCE:
             break
         rates.gaps.append(gap[1])
+    else:
+        missed = ", ".join(f"{name} by {miss:+.4f}" for name, miss in zip(names, gap[0]) if abs(miss) > TOLERANCE)
+        warnings.warn(f"the mix misses its targets after {MAX_PASSES} passes, as shares of all tokens: {missed}", stacklevel=3)
     return rates
