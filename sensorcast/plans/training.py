@@ -68,8 +68,11 @@ def classifier_model(spark: SparkSession, weights: np.ndarray, intercept: float,
 
 
 def fit_forecaster(training: DataFrame, spec: SensorSpec = DEFAULT_SPEC, reg: float = REG_PARAM) -> PipelineModel:
-    """Fit the forecaster on usable training rows (repeats count repeatedly)."""
-    rows = features.usable_rows(training, spec).select(*spec.features, F.col("label").cast("double"))
+    """Fit the forecaster on usable training rows (repeats count repeatedly).
+
+    No line has a finite distance from an infinite label, so rows with one are left out.
+    """
+    rows = features.usable_rows(training, spec).filter(F.abs("label") < float("inf")).select(*spec.features, F.col("label").cast("double"))
     return regression_pipeline(spec, reg).fit(rows)
 
 

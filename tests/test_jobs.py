@@ -76,3 +76,11 @@ def test_retrain_from_feed_meets_acceptance(spark, sf001):
     best = usable.select(F.sqrt(F.avg((pred2 - F.col("label")) ** 2))).first()[0]
     persistence = usable.select(F.sqrt(F.avg((F.col("ethylene") - F.col("label")) ** 2))).first()[0]
     assert got <= 1.02 * best and got < persistence
+
+
+def test_an_infinite_label_does_not_spoil_the_fit(spark, sf0001):
+    table = features.training_table(read_table(spark, sf0001, "sensor_history")).cache()
+    # A made-up copy of some rows, whose labels are infinite.
+    odd = table.limit(5).withColumn("label", F.lit(float("inf")))
+    fitted = [training.fit_forecaster(t).stages[-1].coefficients.toArray() for t in (table, table.unionByName(odd))]
+    assert np.allclose(*fitted)
