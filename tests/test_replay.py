@@ -60,6 +60,24 @@ def test_a_log_is_read_in_limited_batches_and_resumed(spark, scratch):
     assert max(sizes) <= 12
 
 
+def test_gaps_between_offsets_take_no_batches(spark, scratch):
+    log, ckpt = os.path.join(scratch, "log"), os.path.join(scratch, "ckpt")
+    rows = [("a", 0, k * 10**9 + i) for k in range(4) for i in range(30)] + [("b", 1, 5)]
+    sizes, seen = [], []
+
+    def take(batch, batch_id):
+        got = [(r.topic, r.partition, r.offset) for r in batch.collect()]
+        sizes.append(len(got))
+        seen.extend(got)
+
+    for part in (rows[:60], rows[60:]):
+        records(spark, part).write.mode("append").parquet(log)
+        stream = broker_log.log_stream(spark, log, None, 25)
+        runtime.drain(stream.writeStream.foreachBatch(take).option("checkpointLocation", ckpt).trigger(processingTime="0 seconds").start())
+    assert sorted(seen) == sorted(rows)
+    assert max(sizes) <= 25 and len(sizes) <= 8
+
+
 def test_replayed_history_decodes_to_the_readings(spark, sf0001, scratch):
     log = os.path.join(scratch, "log")
     out = streams.replay_history_as_feed(spark, sf0001, log, max_records_per_trigger=500).collect()
