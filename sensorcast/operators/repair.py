@@ -36,11 +36,10 @@ def repair_history(history: DataFrame, max_gap_s: float = 5.0, spec: SensorSpec
     keys, values = list(spec.keys), [spec.target, *spec.channels]
     time = F.col(spec.time_col)
     timed = history.filter(F.abs(time) < float("inf")).withColumn("_tick", F.round(time * F.lit(spec.resolution)))
-    settled = (
-        timed.groupBy(*keys, "_tick")
-        .agg(F.min(time).alias(spec.time_col), *[F.collect_set(sound(c, spec)).alias(c) for c in values])
-        .select(*keys, "_tick", spec.time_col, *[_mean(F.col(c)).alias(c) for c in values])
-    )
+    # One set of whole readings, as one set per column takes many times the memory.
+    readings = timed.groupBy(*keys, "_tick").agg(F.min(time).alias(spec.time_col), F.collect_set(F.array(*[sound(c, spec) for c in values])).alias("_readings"))
+    column = lambda i: F.array_distinct(F.array_compact(F.transform("_readings", lambda reading: F.get(reading, i))))
+    settled = readings.select(*keys, "_tick", spec.time_col, *[_mean(column(i)).alias(c) for i, c in enumerate(values)])
     gap, width = max_gap_s * spec.resolution, max(block_s, max_gap_s) * spec.resolution
     block = lambda shift: F.floor((F.col("_tick") + F.lit(shift)) / F.lit(width))
     around = settled.withColumn("_block", F.explode(F.array_distinct(F.array(block(-gap), block(0.0), block(gap)))))

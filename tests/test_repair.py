@@ -109,3 +109,9 @@ def test_missing_points_count_every_recorded_point(spark, sf0001):
     assert sum(r.n_recorded for r in report) == points.count()
     assert all(r.n_recorded == r.n_received + r.n_missing for r in report)
     assert read_table(spark, sf0001, "sensor_history").select("sensor").distinct().count() == len({r.sensor for r in report})
+
+
+def test_readings_of_a_time_are_collected_once_not_per_column(spark):
+    _, table = made_up_history(spark)
+    plan = repair.repair_history(table)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("collect_set(") == 1
