@@ -11,7 +11,7 @@ from sensorcast.plans.scoring import REGRESSION_V2, stored_model
 from sensorcast.session import run_dir
 from sensorcast.sources.tables import read_table
 from sensorcast.streaming import outbox
-from sensorcast.streaming.runtime import read_back
+from sensorcast.streaming.runtime import read_back, write_by_metric
 from sensorcast.spec import DEFAULT_SPEC, SensorSpec
 
 
@@ -38,7 +38,7 @@ def write_observation_lines(spark: SparkSession, root: str, path: str | None = N
     """
     path = path or run_dir(spark, "observation-lines")
     lines = observation_lines(spark, root)
-    lines.select("metric", "line").write.mode("errorifexists").partitionBy("metric").text(path)
+    write_by_metric(lines.select("metric", "line"), path, "text")
     part = lambda i: F.nullif(F.regexp_extract("line", LINE_PARTS, i), F.lit(""))
     schema = T.StructType([T.StructField("line", T.StringType()), T.StructField("metric", T.StringType())])
     stored = read_back(spark, path, schema, "text")
