@@ -11,7 +11,7 @@ from sensorcast.plans.scoring import REGRESSION_V2, stored_model
 from sensorcast.session import run_dir
 from sensorcast.sources.tables import read_table
 from sensorcast.streaming import outbox
-from sensorcast.streaming.runtime import read_back, write_by_metric
+from sensorcast.streaming.runtime import read_back, small_tasks, write_by_metric
 from sensorcast.spec import DEFAULT_SPEC, SensorSpec
 
 
@@ -75,7 +75,8 @@ def write_backfill_points(spark: SparkSession, root: str, path: str | None = Non
     """
     path = path or run_dir(spark, "backfill-points")
     table = backfill_points(spark, root)
-    table.write.mode("errorifexists").partitionBy("metric").parquet(path)
+    with small_tasks(spark):
+        write_by_metric(table, path)
     return read_back(spark, path, table.schema)
 
 
