@@ -28,6 +28,14 @@ TASK_RECORDS = 500_000  # offsets that one task reads
 TASK_RANGES = 500  # topic partitions that one task reads
 MAX_RUNS = 200  # runs of offsets told apart in a topic partition
 NARROW_GAP = 10_000  # missing offsets that don't end a run
+# A task holds a few pages of a row group, not whole row groups of several files.
+FEW_AT_ONCE = {
+    "batch_size": 20_000,
+    "batch_readahead": 1,
+    "fragment_readahead": 1,
+    "use_threads": False,
+    "fragment_scan_options": ds.ParquetFragmentScanOptions(use_buffered_stream=True, pre_buffer=False),
+}
 ARROW_SCHEMA = pa.schema(
     [
         ("topic", pa.string()),
@@ -120,7 +128,7 @@ class LogReader(DataSourceStreamReader):
         # Ranges skip row groups, however many topic partitions there are; each record is then looked up.
         near = between("topic", min(topics), max(topics)) & between("partition", min(numbers), max(numbers))
         near = near & between("offset", min(starts.to_pylist()), max(ends.to_pylist()) - 1)
-        for batch in ds.dataset(self.path, format="parquet").to_batches(columns=ARROW_SCHEMA.names, filter=near):
+        for batch in ds.dataset(self.path, format="parquet").to_batches(columns=ARROW_SCHEMA.names, filter=near, **FEW_AT_ONCE):
             place = pc.binary_join_element_wise(batch["partition"].cast(pa.string()), batch["topic"].cast(pa.string()), ":")
             found = pc.index_in(place, value_set=names)
             rows = batch.filter(pc.and_(pc.greater_equal(batch["offset"], starts.take(found)), pc.less(batch["offset"], ends.take(found))))

@@ -121,3 +121,11 @@ def test_landing_from_a_log_keeps_every_record(spark, sf0001, scratch):
     feed = read_table(spark, sf0001, "sensor_feed")
     landed = landing.landed(spark, out).drop("ingest_date")
     assert landed.count() == feed.count() and landed.exceptAll(feed).isEmpty()
+
+
+def test_a_task_reads_a_log_in_small_pieces(spark, scratch):
+    log = os.path.join(scratch, "log")
+    spark.range(50_000, numPartitions=1).selectExpr("'a' topic", "0 partition", "id offset", "timestamp_seconds(id) timestamp", "'k' key", "'v' value").write.parquet(log)
+    reader = broker_log.LogReader({"path": log, "limit": "0", "runs": "{}"})
+    sizes = [batch.num_rows for batch in reader.read(broker_log.InputPartition([("0:a", 10, 50_000)]))]
+    assert sum(sizes) == 49_990 and max(sizes) <= 20_000
