@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sensorcast.llm import jobs, shingle_join
@@ -76,3 +77,22 @@ def test_repeated_and_missing_ids(spark):
 
 def test_empty_table(spark):
     assert shingle_join.overlapping_documents(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
+
+
+def test_near_copies_are_not_compared_pair_by_pair(spark, monkeypatch):
+    compared, verified = [], shingle_join._verified
+
+    def counting(near, sets, percent):
+        compared.append(near.where("a.component <> b.component").count())
+        return verified(near, sets, percent)
+
+    monkeypatch.setattr(shingle_join, "_verified", counting)
+    base = [f"a{i}" for i in range(400)]
+    texts = [" ".join([*base[: 30 * k], f"new{k}", *base[30 * k :]]) for k in range(12)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    keys = {}
+    for k, text in enumerate(texts):
+        for key in set(shingle_join.segment_keys(*shingle_join.shingle_sets(pa.array([text], pa.large_string())))[1].tolist()):
+            keys.setdefault(key, []).append(k)
+    assert {r.component_id for r in shingle_join.overlapping_documents(docs).collect()} == {0}
+    assert sum(compared) <= sum(len(v) for v in keys.values() if len(v) > 1)
