@@ -131,8 +131,14 @@ def rollup_points(spark: SparkSession, root: str, path: str | None = None) -> Da
 
 
 def feed_drift_report(spark: SparkSession, root: str) -> DataFrame:
-    """How far each sensor channel of the live feed has drifted from the history."""
-    return drift.drift_report(read_table(spark, root, "sensor_history"), readings_from_feed(spark, root))
+    """How far each sensor channel of the live feed has drifted from the history.
+
+    The limits of the medians are kept in a fresh folder under the session's checkpoint folder.
+    """
+    history, live = read_table(spark, root, "sensor_history"), readings_from_feed(spark, root)
+    limits, path = drift.drift_limits(history, live), run_dir(spark, "drift-limits")
+    limits.write.mode("errorifexists").parquet(path)
+    return drift.drift_report(history, live, read_back(spark, path, limits.schema))
 
 
 def forecast_alignment(spark: SparkSession, root: str) -> DataFrame:
