repair_history: shuffle once and repair five minutes of a sensor at a time

Symptom: repair_history kept a whole hour of a sensor in one task, each reading with 34 neighbouring values, so tasks of a busy sensor spill as tables grow.
Evidence: Over 0.06 GB it shuffled 387 MB, and the largest task held 243 MB. Nothing spilled at this size.
Fix: Shuffle readings once, by sensor and block, and make blocks five minutes long. Only readings with a gap carry neighbouring values, in plain columns, and only times with several readings are averaged.
Effect: at 1 GB of input CPU 911 -> 720 s, shuffle 3.97 -> 0.85 GB, spill 0.50 -> 0.00 GB, read 1.34 -> 1.30 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 2064 -> 210 MB; at 6 GB of input CPU 3851 -> 2800 s, shuffle 23.92 -> 5.10 GB, spill 6.19 -> 0.63 GB, read 8.11 -> 7.86 GB, longest task 174 -> 40 s, peak JVM execution memory of a task 4362 -> 940 MB; with hot keys, at 1 GB of input CPU 840 -> 743 s, shuffle 3.97 -> 0.85 GB, spill 0.50 -> 0.00 GB, read 1.34 -> 1.30 GB, longest task 27 -> 20 s, peak JVM execution memory of a task 2064 -> 210 MB.

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorcast.operators.quality import GLITCH_HIGH, GLITCH_LOW, SCAN_BLOCK_S
+from sensorcast.operators.quality import GLITCH_HIGH, GLITCH_LOW
 from sensorcast.spec import DEFAULT_SPEC, SensorSpec
 
+# Seconds of a sensor's readings that are repaired, and so held in memory, together.
+REPAIR_BLOCK_S = 300.0
+
 
 def sound(name: str, spec: SensorSpec = DEFAULT_SPEC) -> Column:
     """The value of a column where it is no fault, else NULL."""
@@ -23,7 +26,7 @@ def _mean(values: Column) -> Column:
     return F.when(F.size(values) == 1, F.get(values, 0)).when(F.size(values) > 1, total / F.size(values))
 
 
-def repair_history(history: DataFrame, max_gap_s: float = 5.0, spec: SensorSpec = DEFAULT_SPEC, block_s: float = SCAN_BLOCK_S) -> DataFrame:
+def repair_history(history: DataFrame, max_gap_s: float = 5.0, spec: SensorSpec = DEFAULT_SPEC, block_s: float = REPAIR_BLOCK_S) -> DataFrame:
     """One row per sensor and time, with sound values wherever they can be had.
 
     Different sound values of one time are averaged. Where there is none, the value lies on
@@ -31,31 +34,42 @@ def repair_history(history: DataFrame, max_gap_s: float = 5.0, spec: SensorSpec
     ``max_gap_s`` apart, else it is NULL. ``n_filled`` counts a row's values made that way.
     Readings without a finite time are left out.
 
-    Each hour of a sensor is repaired by itself, with the readings up to ``max_gap_s`` around it.
+    Every ``block_s`` seconds of a sensor are repaired by themselves, with the readings up to
+    ``max_gap_s`` around them. Rows are shuffled once, by sensor and block.
     """
     keys, values = list(spec.keys), [spec.target, *spec.channels]
     time = F.col(spec.time_col)
     timed = history.filter(F.abs(time) < float("inf")).withColumn("_tick", F.round(time * F.lit(spec.resolution)))
-    # One set of whole readings, as one set per column takes many times the memory.
-    readings = timed.groupBy(*keys, "_tick").agg(F.min(time).alias(spec.time_col), F.collect_set(F.array(*[sound(c, spec) for c in values])).alias("_readings"))
-    column = lambda i: F.array_distinct(F.array_compact(F.transform("_readings", lambda reading: F.get(reading, i))))
-    settled = readings.select(*keys, "_tick", spec.time_col, *[_mean(column(i)).alias(c) for i, c in enumerate(values)])
     gap, width = max_gap_s * spec.resolution, max(block_s, max_gap_s) * spec.resolution
     block = lambda shift: F.floor((F.col("_tick") + F.lit(shift)) / F.lit(width))
-    around = settled.withColumn("_block", F.explode(F.array_distinct(F.array(block(-gap), block(0.0), block(gap)))))
+    around = timed.withColumn("_block", F.explode(F.array_distinct(F.array(block(-gap), block(0.0), block(gap))))).repartition(*keys, "_block")
+    # One set of whole readings, as one set per column takes many times the memory.
+    readings = around.groupBy(*keys, "_block", "_tick").agg(F.min(time).alias(spec.time_col), F.collect_set(F.array(*[sound(c, spec) for c in values])).alias("_readings"))
 
-    def nearest(name: str, order: Column) -> Column:
-        known = F.when(F.col(name).isNotNull(), F.struct(F.col("_tick").alias("at"), F.col(name).alias("value")))
-        seen = Window.partitionBy(*keys, "_block").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return F.last(known, ignorenulls=True).over(seen)
+    def settled(i: int) -> Column:
+        found = F.array_distinct(F.array_compact(F.transform("_readings", lambda reading: F.get(reading, i))))
+        return F.when(F.size("_readings") == 1, F.get(F.get("_readings", 0), i)).otherwise(_mean(found))
+
+    rows = readings.select(*keys, "_block", "_tick", spec.time_col, *[settled(i).alias(c) for i, c in enumerate(values)])
 
     tick = F.col("_tick")
-    sides = around.select("*", *[nearest(c, tick.asc()).alias(f"_before_{c}") for c in values], *[nearest(c, tick.desc()).alias(f"_after_{c}") for c in values])
+
+    def with_nearest(table: DataFrame, side: str, order: Column) -> DataFrame:
+        """Add value and time of the nearest sound value on one side to rows without one."""
+        seen = Window.partitionBy(*keys, "_block").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        last = lambda name, what: F.when(F.col(name).isNull(), F.last(what, ignorenulls=True).over(seen))
+        return table.select(
+            "*",
+            *[last(c, F.col(c)).alias(f"_{side}_{c}") for c in values],
+            *[last(c, F.when(F.col(c).isNotNull(), tick)).alias(f"_{side}_at_{c}") for c in values],
+        )
+
+    sides = with_nearest(with_nearest(rows, "before", tick.asc()), "after", tick.desc())
 
     def filled(name: str) -> Column:
-        a, b = F.col(f"_before_{name}"), F.col(f"_after_{name}")
-        line = a["value"] + (b["value"] - a["value"]) * (tick - a["at"]) / (b["at"] - a["at"])
-        return F.coalesce(F.col(name), F.when((b["at"] > a["at"]) & (b["at"] - a["at"] <= F.lit(gap)), line))
+        a, b, since, until = (F.col(f"_{x}_{name}") for x in ("before", "after", "before_at", "after_at"))
+        line = a + (b - a) * (tick - since) / (until - since)
+        return F.coalesce(F.col(name), F.when((until > since) & (until - since <= F.lit(gap)), line))
 
     repaired = sides.filter(F.col("_block") == block(0.0)).select(
         *keys, spec.time_col, F.struct(*values).alias("_known"), *[filled(c).alias(c) for c in values]

@@ -115,3 +115,21 @@ def test_readings_of_a_time_are_collected_once_not_per_column(spark):
     _, table = made_up_history(spark)
     plan = repair.repair_history(table)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("collect_set(") == 1
+
+
+def test_history_is_shuffled_once_by_sensor_and_block(spark):
+    _, table = made_up_history(spark)
+    plan = repair.repair_history(table)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_gaps_across_blocks_and_readings_without_a_sensor(spark):
+    nan = float("nan")
+    # Made-up readings: a faulty one on either side of second 300, repeated ones, and too wide a gap.
+    times = {297.5: 1.0, 299.9: nan, 300.0: nan, 302.5: 2.0, 306.0: None, 308.0: 5.0, -1.0: 3.0, 1.0: nan, 3.0: 7.0}
+    rows = [(sensor, ts, *[v] * len(VALUES)) for sensor in ("a", None) for ts, v in times.items()] * 2
+    got = {(r.sensor, r.ts): (r.r1, r.n_filled) for r in repair.repair_history(spark.createDataFrame(rows, SCHEMAS["sensor_history"])).collect()}
+    want = {key: (values[1], n) for key, (values, n) in repaired(rows).items()}
+    assert got.keys() == want.keys() and len(got) == 2 * len(times)
+    assert all(n == want[k][1] and (v == want[k][0] or math.isclose(v, want[k][0], rel_tol=1e-12)) for k, (v, n) in got.items())
+    assert repair.repair_history(spark.createDataFrame([], SCHEMAS["sensor_history"])).isEmpty()
