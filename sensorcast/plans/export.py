observation_lines: read sensor and time from stored lines without patterns

Symptom: observation_lines spends more time on reading its written lines back than on making them.
Evidence: Over 0.06 GB the stage that reads 14.5 million lines took 52 task seconds, the one that makes and writes them 24. Each line was matched twice against a regular expression.
Fix: Take both parts with plain string functions. Tables and lines are still read once each.
Effect: at 1 GB of input CPU 1227 -> 927 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 10.10 -> 10.10 GB, longest task 32 -> 34 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6836 -> 4591 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 60.63 -> 60.63 GB, longest task 61 -> 57 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1296 -> 998 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 10.10 -> 10.10 GB, longest task 33 -> 30 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,8 +27,16 @@ def observation_lines(spark: SparkSession, root: str) -> DataFrame:
     return out.select("sensor", "metric", "timestamp", "line")
 
 
-# Time, value and tags behind the metric name. A reading without a finite time has no time.
-LINE_PARTS = r"^\S+ (?:(-?\d+) )?\S+(?: SENSOR=(.*?))?(?: REGION=.*)?$"
+def line_sensor(line: Column) -> Column:
+    """The sensor tag of a metric line, NULL when missing or empty. It ends where the region tag begins."""
+    tag = " SENSOR="
+    at = F.instr(line, tag)
+    return F.when(at > 0, F.nullif(F.substring_index(F.substring(line, at + len(tag), F.lit(1 << 30)), " REGION=", 1), F.lit("")))
+
+
+def line_timestamp(line: Column) -> Column:
+    """The time of a metric line. A reading without a finite time has none: its value, never a whole number, comes second."""
+    return F.substring_index(F.substring_index(line, " ", 2), " ", -1).try_cast("bigint")
 
 
 def write_observation_lines(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
@@ -39,10 +47,10 @@ def write_observation_lines(spark: SparkSession, root: str, path: str | None = N
     path = path or run_dir(spark, "observation-lines")
     lines = observation_lines(spark, root)
     write_by_metric(lines.select("metric", "line"), path, "text")
-    part = lambda i: F.nullif(F.regexp_extract("line", LINE_PARTS, i), F.lit(""))
     schema = T.StructType([T.StructField("line", T.StringType()), T.StructField("metric", T.StringType())])
     stored = read_back(spark, path, schema, "text")
-    return stored.select(part(2).alias("sensor"), "metric", part(1).cast("bigint").alias("timestamp"), "line")
+    line = F.col("line")
+    return stored.select(line_sensor(line).alias("sensor"), "metric", line_timestamp(line).alias("timestamp"), "line")
 
 
 def observation_json(spark: SparkSession, root: str) -> DataFrame:

@@ -60,3 +60,21 @@ def test_jobs_keep_what_they_drop_or_pick_up(spark, odd, scratch):
         collected = streams.collect_labelled_drops(spark, odd, out, ckpt)
         assert collected.columns == wanted.columns and collected.count() == wanted.count()
         assert collected.exceptAll(wanted).count() == 0
+
+
+def test_sensor_and_time_are_read_from_lines_without_patterns(spark, sf0001):
+    # Made-up lines: without a time or tags, with spaces and tag names inside a sensor's name.
+    lines = {
+        "r1 5 7.0 SENSOR=a REGION=north": ("a", 5),
+        "r1 7.0 SENSOR=a": ("a", None),
+        "r1 -5 1.0E9 SENSOR=a b  REGION=c REGION=d": ("a b ", -5),
+        "r1 5 7.0 SENSOR=a SENSOR=b": ("a SENSOR=b", 5),
+        "r1 -Infinity SENSOR= REGION=north": (None, None),
+        "r1 5 Infinity REGION=north": (None, 5),
+        "r1 1.0E-4": (None, None),
+    }
+    line = F.col("line")
+    rows = spark.createDataFrame([(x,) for x in lines], "line string")
+    got = rows.select(line, export.line_sensor(line), export.line_timestamp(line)).collect()
+    assert {r[0]: (r[1], r[2]) for r in got} == lines
+    assert "regexp" not in export.write_observation_lines(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
